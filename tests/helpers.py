@@ -54,6 +54,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return [_norm(x) for x in v.tolist()]
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())

@@ -6,8 +6,10 @@ nulls, repeated rows and repeated keys.
 
 import pytest
 
-from adlens.plans import delivery, planning
-from tests.helpers import assert_matches_sql, data_dir
+from adlens.plans import delivery, planning, quality, sequences
+from adlens.functions.columns import DIMENSIONS
+from adlens.plans.modeling import preprocess_frame
+from tests.helpers import assert_matches_sql, data_dir, duck
 
 CASES = [
     ("engineer_features", delivery.engineer_features, delivery.ENGINEER_FEATURES_SQL, ["stat_id"]),
@@ -19,6 +21,10 @@ CASES = [
      ["campaign", "day"]),
     ("budget_allocation", planning.budget_allocation, planning.BUDGET_ALLOCATION_SQL, ["plan_id", "group_value"]),
     ("budget_scenarios", planning.budget_scenarios, planning.BUDGET_SCENARIOS_SQL, ["plan_id", "scenario_id"]),
+    ("lag_features", sequences.lag_features, sequences.LAG_FEATURES_SQL, ["stat_id"]),
+    ("rolling_features", sequences.rolling_features, sequences.ROLLING_FEATURES_SQL, ["stat_id"]),
+    ("adstock", sequences.adstock, sequences.ADSTOCK_SQL, ["stat_id"]),
+    ("kfold_assign", sequences.kfold_assign, sequences.KFOLD_ASSIGN_SQL, ["stat_id"]),
 ]
 
 
@@ -28,3 +34,74 @@ def test_job_matches_reference_sql(spark, scale, name, job, sql, key):
     folder = data_dir(scale)
     n = assert_matches_sql(job(spark, folder), sql, folder, key)
     assert n > 0
+
+
+QUALITY_CASES = [
+    ("quality_profile", quality.quality_profile, quality.QUALITY_PROFILE_SQL, ["column"]),
+    ("quality_summary", quality.quality_summary, quality.QUALITY_SUMMARY_SQL, None),
+    ("zscore_outliers", quality.zscore_outliers, quality.ZSCORE_OUTLIERS_SQL, ["column"]),
+    ("drop_sparse_columns", quality.drop_sparse_columns, quality.DROP_SPARSE_COLUMNS_SQL, ["column"]),
+    ("fill_mean", quality.fill_mean, quality.FILL_MEAN_SQL, ["stat_id"]),
+    ("fill_median", quality.fill_median, quality.FILL_MEDIAN_SQL, ["stat_id"]),
+    ("fill_mode", quality.fill_mode, quality.FILL_MODE_SQL, ["stat_id"]),
+    ("finite_rows", quality.finite_rows, quality.FINITE_ROWS_SQL, ["stat_id"]),
+    ("encode_label", quality.encode_label, quality.ENCODE_LABEL_SQL, ["stat_id"]),
+    ("encode_target", quality.encode_target, quality.ENCODE_TARGET_SQL, ["stat_id"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", QUALITY_CASES, ids=[c[0] for c in QUALITY_CASES])
+def test_quality_job_matches_reference_sql(spark, scale, name, job, sql, key):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder, key)
+
+
+def _kept_columns(folder: str) -> list[tuple[str, str]]:
+    """Export columns whose missing share after de-duplication is at most 0.5."""
+    kept = []
+    for c, t in quality.EXPORT_COLUMNS:
+        missing = f"({c} IS NULL OR isnan({c}))" if t == "double" else f"{c} IS NULL"
+        frac = duck(folder).sql(f"SELECT avg(({missing})::INT) FROM (SELECT DISTINCT * FROM ad_stats)").fetchall()[0][0]
+        if frac <= 0.5:
+            kept.append((c, t))
+    return kept
+
+
+def _clean_sql(kept) -> str:
+    cond = " OR ".join(f"({c} IS NULL OR isnan({c}))" if t == "double" else f"{c} IS NULL" for c, t in kept)
+    cols = ", ".join(c for c, _ in kept)
+    return f"SELECT DISTINCT {cols} FROM (SELECT DISTINCT * FROM ad_stats) WHERE NOT ({cond})"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_clean_campaign_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(quality.clean_campaign(spark, folder), _clean_sql(_kept_columns(folder)), folder, ["stat_id"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_preprocess_codes_sorted_levels(spark, scale):
+    folder = data_dir(scale)
+    kept = _kept_columns(folder)
+    sel = ", ".join(f"CAST(dense_rank() OVER (ORDER BY {c}) - 1 AS BIGINT) AS {c}" if c in DIMENSIONS else c
+                    for c, _ in kept)
+    sql = f"WITH c AS ({_clean_sql(kept)}) SELECT {sel} FROM c"
+    assert_matches_sql(quality.preprocess(spark, folder), sql, folder, ["stat_id"])
+
+
+def test_preprocess_requires_target(spark):
+    raw = spark.read.parquet(data_dir("sf0.001") + "/ad_stats.parquet").drop("conversions")
+    with pytest.raises(ValueError):
+        preprocess_frame(raw)
+
+
+def test_preprocess_model_codes_new_rows_with_fitted_levels(spark):
+    raw = spark.read.parquet(data_dir("sf0.001") + "/ad_stats.parquet")
+    coded, model = preprocess_frame(raw)
+    fresh = raw.limit(50)
+    again = model.transform(fresh).select("stat_id", "platform").collect()
+    by_id = {r["stat_id"]: r["platform"] for r in coded.select("stat_id", "platform").collect()}
+    for r in again:
+        if r["stat_id"] in by_id:
+            assert by_id[r["stat_id"]] == r["platform"]
