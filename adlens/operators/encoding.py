@@ -135,7 +135,13 @@ def encode_onehot(df: DataFrame, columns: list[str], max_levels: int = 1000) ->
     for c in columns:
         levels = sorted(r[0] for r in collect_small(df.select(F.col(c).cast("string")).where(F.col(c).isNotNull())
                                                       .distinct(), max_levels))
-        indicators = {f"{c}_{lv}": F.coalesce((F.col(c).cast("string") == F.lit(lv)).cast("int"), F.lit(0))
-                      for lv in levels[1:]}
+        indicators, taken = {}, {name.lower() for name in out.columns}
+        for pos, lv in enumerate(levels[1:], start=1):
+            name = f"{c}_{lv}"
+            if name.lower() in taken:
+                # Column names resolve case-insensitively: keep case variants apart.
+                name = f"{c}_{lv}_{pos}"
+            taken.add(name.lower())
+            indicators[name] = F.coalesce((F.col(c).cast("string") == F.lit(lv)).cast("int"), F.lit(0))
         out = out.withColumns(indicators).drop(c)
     return out

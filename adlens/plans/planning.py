@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators import spend
 from adlens.operators.budget import budget_allocation as _budget_allocation
 from adlens.operators.budget import budget_scenarios as _budget_scenarios
 from adlens.plans.delivery import current_ad_stats
@@ -90,3 +91,44 @@ SELECT plan_id, scenario_id, budget, total_target, efficiency, budget * f AS new
   (CASE WHEN efficiency = 0 THEN NULL ELSE projected_efficiency / efficiency END - 1) * 100 AS efficiency_change_pct
 FROM e
 """
+
+
+def wasted_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows whose cost per acquisition is above the exact 75th percentile."""
+    return spend.wasted_spend(current_ad_stats(spark, folder))
+
+
+WASTED_CTE = CURRENT_CLEAN_CTE + """,
+e AS (
+  SELECT stat_id, platform, campaign, cost,
+         CASE WHEN conversions + 1 = 0 THEN NULL ELSE cost / (conversions + 1) END AS cpa
+  FROM curc WHERE cost IS NOT NULL AND conversions IS NOT NULL
+),
+t AS (SELECT quantile_cont(cpa, 0.75) AS threshold FROM e)"""
+
+WASTED_SPEND_SQL = WASTED_CTE + """
+SELECT stat_id, platform, campaign, cost AS wasted_amount, cpa, threshold,
+  CASE WHEN threshold = 0 THEN NULL ELSE (cpa - threshold) / threshold * 100 END AS efficiency_vs_threshold
+FROM e, t WHERE cpa > threshold
+"""
+
+
+def wasted_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spend above the exact 75th-percentile cost per acquisition and its share of all spend."""
+    return spend.wasted_spend_summary(current_ad_stats(spark, folder))
+
+
+WASTED_SPEND_SUMMARY_SQL = WASTED_CTE + """
+SELECT t.threshold, CAST(count_if(e.cpa > t.threshold) AS BIGINT) AS wasted_rows,
+  coalesce(sum(CASE WHEN e.cpa > t.threshold THEN e.cost END), 0.0) AS wasted_cost,
+  (SELECT coalesce(sum(cost), 0.0) FROM curc) AS total_cost,
+  CASE WHEN (SELECT coalesce(sum(cost), 0.0) FROM curc) = 0 THEN NULL
+       ELSE coalesce(sum(CASE WHEN e.cpa > t.threshold THEN e.cost END), 0.0)
+            / (SELECT sum(cost) FROM curc) * 100 END AS wasted_pct
+FROM e, t GROUP BY t.threshold
+"""
+
+
+def wasted_spend_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Wasted-spend summary with an approximate 75th percentile, for very large tables."""
+    return spend.wasted_spend_summary(current_ad_stats(spark, folder), approximate=True)

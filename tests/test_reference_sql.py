@@ -105,3 +105,63 @@ def test_preprocess_model_codes_new_rows_with_fitted_levels(spark):
     for r in again:
         if r["stat_id"] in by_id:
             assert by_id[r["stat_id"]] == r["platform"]
+
+
+SPEND_CASES = [
+    ("wasted_spend", planning.wasted_spend, planning.WASTED_SPEND_SQL, ["stat_id"]),
+    ("wasted_spend_summary", planning.wasted_spend_summary, planning.WASTED_SPEND_SUMMARY_SQL, None),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", SPEND_CASES, ids=[c[0] for c in SPEND_CASES])
+def test_spend_job_matches_reference_sql(spark, scale, name, job, sql, key):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder, key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_wasted_spend_approx_threshold_within_one_percent_rank(spark, scale):
+    folder = data_dir(scale)
+    got = planning.wasted_spend_approx(spark, folder).first()
+    lo, hi = duck(folder).sql(planning.WASTED_CTE + " SELECT quantile_cont(cpa, 0.74), quantile_cont(cpa, 0.76) FROM e"
+                              ).fetchall()[0]
+    assert lo <= got["threshold"] <= hi
+    exact = duck(folder).sql(
+        planning.WASTED_CTE + f" SELECT count_if(cpa > {got['threshold']!r}), "
+        f"coalesce(sum(CASE WHEN cpa > {got['threshold']!r} THEN cost END), 0) FROM e").fetchall()[0]
+    assert got["wasted_rows"] == exact[0]
+    assert abs(got["wasted_cost"] - exact[1]) < 1e-6 * max(1.0, abs(exact[1]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quality_profile_approx_within_tolerance(spark, scale):
+    folder = data_dir(scale)
+    approx = {r["column"]: r for r in quality.quality_profile_approx(spark, folder).collect()}
+    exact = {r["column"]: r for r in quality.quality_profile(spark, folder).collect()}
+    for col, e in exact.items():
+        a = approx[col]
+        assert a["null_count"] == e["null_count"]
+        tol = 0.02 if e["unique_count"] <= 1000 else 0.05
+        assert abs(a["approx_unique"] - e["unique_count"]) <= tol * e["unique_count"] + 1e-9
+
+
+def test_column_roles_follow_types(spark):
+    roles = {r["column"]: (r["spark_type"], r["role"]) for r in
+             quality.column_roles(spark, data_dir("sf0.001")).collect()}
+    assert roles["stat_id"] == ("bigint", "numerical")
+    assert roles["cost"] == ("double", "numerical")
+    assert roles["platform"] == ("string", "categorical")
+    assert roles["date"] == ("timestamp_ntz", None)
+    assert len(roles) == 16
+
+
+def test_encode_onehot_drops_first_level(spark):
+    out = quality.encode_onehot(spark, data_dir("sf0.001"))
+    levels = sorted(r[0] for r in spark.read.parquet(data_dir("sf0.001") + "/ad_stats.parquet")
+                    .select("device").where("device IS NOT NULL").distinct().collect())
+    assert "device" not in out.columns
+    assert f"device_{levels[0]}" not in out.columns
+    assert all(f"device_{lv}" in out.columns for lv in levels[1:])
+    row = out.where("stat_id IS NOT NULL").first()
+    assert sum(row[f"device_{lv}"] for lv in levels[1:]) <= 1
