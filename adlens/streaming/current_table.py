@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.columns import clean
+from adlens.functions.columns import SLICE_KEYS, clean
 from adlens.operators.current import current_rows
 from adlens.session import collect_small, work_dir
 from adlens.sources.tables import AD_STATS_SCHEMA
@@ -48,23 +48,35 @@ def _touched_days(batch: DataFrame) -> list:
     return [r["d"] for r in rows]
 
 
+def _latest_by_day(rows: DataFrame) -> DataFrame:
+    """Current rows with the day column, range-partitioned by (day, slice).
+
+    One shuffle does both jobs: the range partitioning clusters each slice in
+    one task, as the window needs, and gives each task a contiguous run of
+    days, so the partitioned write opens few files per task. Slice keys after
+    the day spread a heavy day over many tasks.
+    """
+    keys = [DAY, *SLICE_KEYS]
+    keyed = rows.withColumn(DAY, F.to_date("date"))
+    return current_rows(keyed.repartitionByRange(*keys), keys=keys)
+
+
 def merge_into_current(batch: DataFrame, path: str) -> None:
     """Merge export rows into the current table at ``path`` (created if absent)."""
     spark = batch.sparkSession
     work_dir(spark)
-    fresh = current_rows(batch.select([f.name for f in AD_STATS_SCHEMA.fields]))
-    fresh = fresh.withColumn(DAY, F.to_date("date"))
+    batch = batch.select([f.name for f in AD_STATS_SCHEMA.fields])
     if _exists(spark, path):
-        days = _touched_days(fresh)
+        days = _touched_days(batch)
         known = [d for d in days if d is not None]
         stored = spark.read.parquet(path)
         cond = F.col(DAY).isin(known) if known else F.lit(False)
         if any(d is None for d in days):
             cond = cond | F.col(DAY).isNull()
         # The merged days replace the files they are read from: cut the lineage first.
-        merged = current_rows(stored.where(cond).unionByName(fresh)).checkpoint(eager=True)
+        merged = _latest_by_day(stored.where(cond).drop(DAY).unionByName(batch)).checkpoint(eager=True)
     else:
-        merged = fresh
+        merged = _latest_by_day(batch)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
