@@ -33,3 +33,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted rows into tables that hold all neighbouring rows with the same first column."""
+    held = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows
+        keys = rows.column(0).to_numpy()
+        last = len(keys) - int((keys[::-1] != keys[-1]).argmax()) if keys[0] != keys[-1] else 0
+        if last:
+            yield rows.slice(0, last)
+        held = rows.slice(last)
+    if held:
+        yield held

@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from adlens.llm import byte_bpe, decontamination, personal_data, quality_rules, simhash, token_counts
+from pyspark.sql import functions as F
+
+from adlens.llm import (
+    byte_bpe,
+    decontamination,
+    importance,
+    passages,
+    personal_data,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_files,
+    url_filter,
+)
+from adlens.session import scratch_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +60,34 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document and benchmark item of which the document holds a copy, edited or not."""
     return decontamination.find_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def choose_by_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its weight, and whether it is drawn as one of those like the good labelled ones.
+
+    As large a share of the documents is drawn as of the labelled ones is good and not toxic.
+    """
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null and toxic is not null")
+    good = "quality = 1 and toxic = 0"
+    share = labels.agg(F.avg(F.when(F.expr(good), 1.0).otherwise(0.0))).first()[0] or 0.0
+    return importance.resample(documents(spark, folder), labels.where(good), share)
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the verdict on its address."""
+    return url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in files of packed token ids, read back from them."""
+    place = scratch_path(spark, "token-files")
+    files = token_files.write_corpus(documents(spark, folder), vocabulary("word_bpe_49k.json"), 1, place)
+    return token_files.read_corpus(spark, files)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that each document shares with others, and which document keeps them."""
+    return passages.repeated_passages(documents(spark, folder))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
-from adlens.llm.documents import id_and_text, map_rows
+from adlens.llm.documents import id_and_text, map_rows, whole_groups
 from adlens.session import scratch_path
 
 SHINGLE = 4
@@ -132,21 +132,13 @@ class GrayIndex:
         return self.bits[other], self.bits[self.component[other]]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The fingerprints of each topmost pattern that has several; rows come sorted by pattern."""
-    keys, bits = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate([keys, batch.column(0).to_numpy()])
-        bits = np.concatenate([bits, batch.column(1).to_numpy()])
-        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts = np.concatenate([[0], ends[:-1]]).astype(int) if len(ends) else ends
-        for start, end in zip(starts, ends):
-            if end - start > 1:
-                yield bits[start:end]
-        if len(ends):
-            keys, bits = keys[ends[-1] :], bits[ends[-1] :]
-    if len(bits) > 1:
-        yield bits
+    for rows in whole_groups(batches):
+        keys, bits = (c.to_numpy() for c in rows.columns)
+        edges = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        for group in np.flatnonzero(np.diff(edges) > 1):
+            yield bits[edges[group] : edges[group + 1]]
 
 
 def near_links(distinct: DataFrame, most: int = MAX_BITS, hot: int = HOT) -> DataFrame:
@@ -168,7 +160,7 @@ def near_links(distinct: DataFrame, most: int = MAX_BITS, hot: int = HOT) -> Dat
     )
 
     def link(batches):
-        for bits in _runs(batches):
+        for bits in _patterns(batches):
             index = GrayIndex(bits.view(np.uint64))
             index.join(most)
             a, b = index.links()
