@@ -7,6 +7,7 @@ finished stage, and every stage after the first works on fewer documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.llm import byte_bpe, decontamination, personal_data, quality_rules, simhash
 from adlens.llm.jobs import vocabulary
@@ -30,7 +31,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of each piece of personal data in its place."""
-    return personal_data.mask(docs)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return personal_data.mask(docs).withColumn("n_chars", n_chars)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
