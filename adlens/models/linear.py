@@ -159,8 +159,9 @@ def fit_bayesian_ridge(df: DataFrame, features: list[str], label: str) -> Linear
 def fit_huber(df: DataFrame, features: list[str], label: str, epsilon: float = 1.35,
               alpha: float = 1e-4, max_iter: int = 1000, tol: float = 1e-10) -> LinearFit:
     """Minimises ``sum(sigma + H(r / sigma) * sigma) + alpha * |w|²`` over ``w``,
-    the intercept and ``sigma > 0`` with Spark ML's distributed L-BFGS. Spark's
-    objective is this one divided by ``2n``, hence ``regParam = alpha / n``."""
+    the intercept and ``sigma > 0`` with Spark ML's distributed L-BFGS, then
+    Newton steps. Spark's objective is this one divided by ``2n``, hence
+    ``regParam = alpha / n``."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
@@ -172,8 +173,45 @@ def fit_huber(df: DataFrame, features: list[str], label: str, epsilon: float = 1
                           regParam=alpha / max(n, 1), elasticNetParam=0.0, standardization=False,
                           fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(assembled)
-    return LinearFit(features, np.array(model.coefficients.toArray()), float(model.intercept),
-                     {"scale": float(model.scale)})
+    at = np.array([model.intercept, *model.coefficients.toArray(), model.scale])
+    at = _refine_huber(assembled.select(*[clean(f).alias(f) for f in features], "_label"), features, at, epsilon, alpha)
+    return LinearFit(features, at[1:-1], float(at[0]), {"scale": float(at[-1])})
+
+
+def _refine_huber(rows: DataFrame, features: list[str], at: np.ndarray, epsilon: float, alpha: float,
+                  steps: int = 20) -> np.ndarray:
+    """Newton steps from a point near the minimum to the minimum itself.
+
+    ``at`` holds intercept, weights and scale. Each step is one aggregation of
+    products of columns over the rows within ``epsilon`` scales, and of signs
+    over the rest.
+    """
+    p = len(features) + 1
+    for _ in range(steps):
+        columns = [F.lit(1.0), *[F.col(f) for f in features]]
+        residual = F.col("_label") - sum((c * float(w) for c, w in zip(columns, at[:-1])), F.lit(0.0))
+        near = F.abs("_r") < epsilon * float(at[-1])
+        columns.append(F.col("_r"))
+        pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
+        sums = [F.sum(F.when(near, columns[i] * columns[j]).otherwise(0.0)) for i, j in pairs]
+        sums += [F.sum(F.when(near, 0.0).otherwise(F.signum("_r") * c)) for c in columns[:p]]
+        found = rows.withColumn("_r", residual).agg(*sums, F.sum(F.when(near, 0.0).otherwise(1.0))).first()
+        inner, (*signs, far) = np.zeros((p + 1, p + 1)), found[len(pairs):]
+        for (i, j), value in zip(pairs, found):
+            inner[i, j] = inner[j, i] = value
+        s, penalty = at[-1], 2.0 * alpha * np.r_[0.0, np.ones(p - 1)]
+        gradient = np.r_[-2.0 * inner[:p, p] / s - 2.0 * epsilon * np.array(signs) + penalty * at[:-1],
+                         inner[0, 0] - inner[p, p] / s ** 2 + far * (1.0 - epsilon ** 2)]
+        curvature = np.block([[2.0 * inner[:p, :p] / s + np.diag(penalty), 2.0 * inner[:p, p:] / s ** 2],
+                              [2.0 * inner[p:, :p] / s ** 2, 2.0 * inner[p:, p:] / s ** 3]])
+        unit = 1.0 / np.sqrt(np.maximum(np.diag(curvature), 1e-300))  # features differ by orders of magnitude
+        move = unit * np.linalg.lstsq(curvature * np.outer(unit, unit), -gradient * unit, rcond=None)[0]
+        if s + move[-1] <= 0:
+            break
+        at = at + move
+        if np.max(np.abs(move) / unit) < 1e-9 * np.sqrt(max(inner[0, 0], 1.0)):
+            break
+    return at
 
 
 def score(df: DataFrame, fit: LinearFit, key: str = "stat_id") -> DataFrame:

@@ -1,15 +1,18 @@
 """A current table of the export, kept by merges and Structured Streaming.
 
 The table holds exactly one version of each delivery slice: the latest
-arrival, ties to the larger ``stat_id``. It is stored as Parquet partitioned
-by delivery day, and a merge only rewrites the days its batch touches:
+arrival, ties to the larger ``stat_id``. It lies in two folders: ``rows``
+holds what each merge wrote, by delivery day, and ``log`` names the merge
+that holds the current rows of each day. A merge rewrites only the days its
+batch touches:
 
-1. the batch is reduced to its own current rows;
-2. the stored rows of the touched days are read (partition pruning) and
-   merged with the batch by the same rule;
-3. the merged days are checkpointed to the shared work folder, which cuts
-   the lineage to the files about to be replaced, and written back with
-   dynamic partition overwrite.
+1. the current rows of those days are read (partition pruning) and merged
+   with the batch;
+2. the result is written beside the rows that it replaces;
+3. one small file, added to the log last, makes it the current one.
+
+A merge that is stopped before the third step has changed nothing. Replaced
+rows stay on disk until the folders that the log no longer names are deleted.
 
 The rule picks the same row whatever the batch order or split, so replaying
 a batch (after a failure, or a restarted stream) changes nothing. Streams use
@@ -19,33 +22,48 @@ from the current table for the hours a batch touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions.columns import SLICE_KEYS, clean
 from adlens.operators.current import current_rows
-from adlens.session import collect_small, work_dir
 from adlens.sources.tables import AD_STATS_SCHEMA
 
 DAY = "_day"
-MAX_DAYS_PER_BATCH = 1_000_000
+ROWS_SCHEMA = T.StructType([*AD_STATS_SCHEMA.fields, T.StructField("merge", T.StringType()), T.StructField(DAY, T.StringType())])
+LOG_SCHEMA = f"step long, merge string, {DAY} string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    """Which merge holds the current rows of each day, or None before the first merge."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # a table that cannot be read is not an empty one
+    return log.groupBy(DAY).agg(F.max_by("merge", "step").alias("merge"), F.max("step").alias("step"))
+
+
+def _stored(spark: SparkSession, path: str, log: DataFrame) -> DataFrame:
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{path}/rows")
+    return rows.join(log.select("merge", DAY), ["merge", DAY]).drop("merge")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(DAY)
+    log = _log(spark, path)
+    if log is None:
+        raise ValueError(f"nothing was merged into {path} yet")
+    return _stored(spark, path, log).drop(DAY)
 
 
-def _touched_days(batch: DataFrame) -> list:
-    rows = collect_small(batch.select(F.to_date("date").alias("d")).distinct(), MAX_DAYS_PER_BATCH)
-    return [r["d"] for r in rows]
+def _day() -> Column:
+    """The delivery day as text; rows without a date share one."""
+    return F.coalesce(F.to_date("date").cast("string"), F.lit("none"))
 
 
 def _latest_by_day(rows: DataFrame) -> DataFrame:
@@ -57,35 +75,28 @@ def _latest_by_day(rows: DataFrame) -> DataFrame:
     the day spread a heavy day over many tasks.
     """
     keys = [DAY, *SLICE_KEYS]
-    keyed = rows.withColumn(DAY, F.to_date("date"))
+    keyed = rows.withColumn(DAY, _day())
     return current_rows(keyed.repartitionByRange(*keys), keys=keys)
 
 
 def merge_into_current(batch: DataFrame, path: str) -> None:
     """Merge export rows into the current table at ``path`` (created if absent)."""
     spark = batch.sparkSession
-    work_dir(spark)
     batch = batch.select([f.name for f in AD_STATS_SCHEMA.fields])
-    if _exists(spark, path):
-        days = _touched_days(batch)
-        known = [d for d in days if d is not None]
-        stored = spark.read.parquet(path)
-        cond = F.col(DAY).isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col(DAY).isNull()
-        # The merged days replace the files they are read from: cut the lineage first.
-        merged = _latest_by_day(stored.where(cond).drop(DAY).unionByName(batch)).checkpoint(eager=True)
-    else:
-        merged = _latest_by_day(batch)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(path))
-
-
-def upsert_batches(batches: list[DataFrame], path: str) -> DataFrame:
-    """Apply ``batches`` in order and return the current table."""
-    for b in batches:
-        merge_into_current(b, path)
-    return read_current(batches[0].sparkSession, path)
+    days, log, step = batch.select(_day().alias(DAY)).distinct(), _log(spark, path), 0
+    if log is not None:
+        step = log.agg(F.max("step")).first()[0] + 1
+        touched = _stored(spark, path, log.join(days, DAY, "left_semi"))
+        batch = touched.drop(DAY).unionByName(batch)
+    merge = uuid.uuid4().hex
+    _latest_by_day(batch).write.partitionBy(DAY).parquet(f"{path}/rows/merge={merge}")
+    _record(days, merge, step, path)
+
+
+def _record(days: DataFrame, merge: str, step: int, path: str) -> None:
+    """Make a merge the current one for its days: a single file, which is there as a whole or not at all."""
+    entries = days.select(F.lit(step).cast("long").alias("step"), F.lit(merge).alias("merge"), DAY)
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
 def hourly_totals(rows: DataFrame) -> DataFrame:
@@ -96,15 +107,16 @@ def hourly_totals(rows: DataFrame) -> DataFrame:
                  F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")))
 
 
-def refresh_hourly_totals(spark: SparkSession, current_path: str, totals_path: str, days: list) -> None:
-    """Recompute the totals of the given days from the current table."""
-    known = [d for d in days if d is not None]
-    if not known:
-        return
-    rows = spark.read.parquet(current_path).where(F.col(DAY).isin(known))
-    totals = hourly_totals(rows).withColumn(DAY, F.to_date("date")).checkpoint(eager=True)
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(totals_path))
+def refresh_hourly_totals(batch: DataFrame, current_path: str, totals_path: str) -> None:
+    """Recompute the totals of the days of a batch from the current table.
+
+    If it is stopped half-way, the stream delivers the batch again and the same days are recomputed.
+    """
+    spark = batch.sparkSession
+    days = batch.where("date is not null").select(_day().alias(DAY)).distinct()
+    rows = _stored(spark, current_path, _log(spark, current_path).join(days, DAY, "left_semi"))
+    (hourly_totals(rows).withColumn(DAY, _day())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(totals_path))
 
 
 def start_current_stream(spark: SparkSession, source_path: str, current_path: str, checkpoint: str,
@@ -125,10 +137,9 @@ def start_current_stream(spark: SparkSession, source_path: str, current_path: st
         try:
             if batch.isEmpty():
                 return
-            days = _touched_days(batch)
             merge_into_current(batch, current_path)
             if totals_path:
-                refresh_hourly_totals(batch.sparkSession, current_path, totals_path, days)
+                refresh_hourly_totals(batch, current_path, totals_path)
         finally:
             batch.unpersist()
 

@@ -85,6 +85,19 @@ def test_huber_is_a_local_minimum(spark):
         assert objective(v0 + step) >= base - 1e-6 * abs(base)
 
 
+def test_huber_gradient_is_zero(spark):
+    folder = data_dir("sf0.001")
+    _, X, y = training_arrays(folder)
+    got = terms(modeling.fit_huber(spark, folder))
+    w, s = np.array([got[f] for f in FEATURES]), got["scale"]
+    r = y - got["intercept"] - X @ w
+    near = np.abs(r) < 1.35 * s
+    pull = np.where(near, 2 * r / s, 2 * 1.35 * np.sign(r))
+    for column in [np.ones(len(y)), *X.T]:
+        assert abs(pull @ column) <= 1e-6 * np.abs(pull * column).sum()
+    assert abs(np.where(near, 1 - (r / s) ** 2, 1 - 1.35 ** 2).sum()) <= 1e-6 * len(y)
+
+
 def test_bayesian_ridge_is_a_fixed_point(spark):
     folder = data_dir("sf0.001")
     _, X, y = training_arrays(folder)
