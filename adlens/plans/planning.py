@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import spend
 from adlens.operators.budget import budget_allocation as _budget_allocation
+from adlens.operators.budget import budget_pacing as _budget_pacing
 from adlens.operators.budget import budget_scenarios as _budget_scenarios
 from adlens.plans.delivery import current_ad_stats
 from adlens.plans.reference_sql import CURRENT_CLEAN_CTE
@@ -132,3 +133,31 @@ FROM e, t GROUP BY t.threshold
 def wasted_spend_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Wasted-spend summary with an approximate 75th percentile, for very large tables."""
     return spend.wasted_spend_summary(current_ad_stats(spark, folder), approximate=True)
+
+
+def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each budget plan day by day, to see early which ones run ahead or behind."""
+    return _budget_pacing(current_ad_stats(spark, folder), read_table(spark, folder, "budget_plans"))
+
+
+BUDGET_PACING_SQL = CURRENT_CLEAN_CTE + """,
+d AS (
+  SELECT CAST(date AS DATE) AS day, coalesce(sum(cost), 0.0) AS cost FROM curc WHERE date IS NOT NULL GROUP BY 1
+),
+p AS (
+  SELECT plan_id, total_budget, CAST(start_date AS DATE) AS first_day,
+         coalesce(CAST(end_date AS DATE), (SELECT max(day) FROM d)) AS last_day
+  FROM budget_plans
+),
+s AS (
+  SELECT *, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM p WHERE first_day <= last_day
+),
+r AS (
+  SELECT plan_id, day, coalesce(d.cost, 0.0) AS cost,
+    sum(coalesce(d.cost, 0.0)) OVER (PARTITION BY plan_id ORDER BY day) AS spent,
+    total_budget * (date_diff('day', first_day, day) + 1) / (date_diff('day', first_day, last_day) + 1) AS planned
+  FROM s LEFT JOIN d USING (day)
+)
+SELECT *, CASE WHEN planned = 0 THEN NULL ELSE spent / planned * 100 END AS pace_pct FROM r
+"""

@@ -21,6 +21,7 @@ CASES = [
      ["campaign", "day"]),
     ("budget_allocation", planning.budget_allocation, planning.BUDGET_ALLOCATION_SQL, ["plan_id", "group_value"]),
     ("budget_scenarios", planning.budget_scenarios, planning.BUDGET_SCENARIOS_SQL, ["plan_id", "scenario_id"]),
+    ("budget_pacing", planning.budget_pacing, planning.BUDGET_PACING_SQL, ["plan_id", "day"]),
     ("lag_features", sequences.lag_features, sequences.LAG_FEATURES_SQL, ["stat_id"]),
     ("rolling_features", sequences.rolling_features, sequences.ROLLING_FEATURES_SQL, ["stat_id"]),
     ("adstock", sequences.adstock, sequences.ADSTOCK_SQL, ["stat_id"]),
