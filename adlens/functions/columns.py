@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,18 +58,6 @@ def all_finite(cols: Iterable[str]) -> Column:
     return cond
 
 
-def any_missing(cols: Iterable[str], schema: T.StructType) -> Column:
-    """True when any of ``cols`` is NULL, or NaN for floating columns."""
-    types = {f.name: f.dataType for f in schema.fields}
-    cond = F.lit(False)
-    for c in cols:
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            cond = cond | F.col(c).isNull() | F.isnan(F.col(c))
-        else:
-            cond = cond | F.col(c).isNull()
-    return cond
-
-
 def ratio(num: str | Column, den: str | Column, smoothing: float = 1.0, scale: float = 1.0) -> Column:
     """``num / (den + smoothing) * scale`` as double; NULL on a missing input
     or a zero denominator (never an ANSI error)."""
@@ -83,15 +71,3 @@ def is_numeric_type(dt: T.DataType) -> bool:
 
 def is_floating_type(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
-
-
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if is_numeric_type(f.dataType) and f.name not in skip]
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.functions.columns import DIMENSIONS, MEASURES
 from adlens.operators import cleaning, encoding, quality

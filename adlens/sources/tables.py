@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AD_STATS_SCHEMA = T.StructType([
@@ -67,51 +66,3 @@ def _day_start(value: dt.date | str | None) -> dt.datetime | None:
     if isinstance(value, dt.datetime):
         value = value.date()
     return dt.datetime(value.year, value.month, value.day)
-
-
-def date_range_filter(df: DataFrame, start_date=None, end_date=None, date_col: str = "date") -> DataFrame:
-    """Rows whose ``date_col`` lies within inclusive day bounds.
-
-    ``end_date`` includes its whole day (``date < end_date + 1 day``). With no
-    bound the frame is returned unchanged. The bounds are typed literals, so
-    Parquet and JDBC sources receive them as pushed filters.
-    """
-    start = _day_start(start_date)
-    end = _day_start(end_date)
-    cond = None
-    if start is not None:
-        cond = F.col(date_col) >= F.lit(start).cast("timestamp_ntz")
-    if end is not None:
-        upper = F.col(date_col) < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
-        cond = upper if cond is None else cond & upper
-    return df if cond is None else df.where(cond)
-
-
-def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
-    """Run ``query`` on a JDBC database and return its rows as a DataFrame."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, date_col: str | None = None,
-                    lower=None, upper=None, num_partitions: int = 8,
-                    properties: dict | None = None) -> DataFrame:
-    """Read a JDBC table, split into ``num_partitions`` range reads on ``date_col``."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    if date_col and lower is not None and upper is not None:
-        reader = (reader.option("partitionColumn", date_col)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", num_partitions))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
-
-
-def run_sql(spark: SparkSession, query: str, params: dict | None = None,
-            views: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run Spark SQL with optional named parameters (``:name``) over the given views."""
-    for name, frame in (views or {}).items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query, args=params or None)
