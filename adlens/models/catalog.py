@@ -1,17 +1,15 @@
 """The regression models the analysis can train, behind one interface.
 
-Linear models are fitted from one distributed moment pass (``linear``); tree
-ensembles are Spark ML estimators over an assembled feature vector, so every
-tree level is one distributed histogram aggregation and only the trees reach
-the driver. Each fitted model scores a frame by adding a ``prediction``
+Linear models are fitted from one distributed moment pass (``linear``),
+forests of fully grown trees by ``forest``. Boosted trees are Spark ML
+estimators over an assembled feature vector, so every tree level is one
+distributed histogram aggregation and only these shallow trees reach the driver. Each fitted model scores a frame by adding a ``prediction``
 column and reports its feature importances.
 
 Tree presets follow the usual defaults of the libraries the analysis offers:
 
-* ``random_forest``: 100 bagged trees on all features, grown as deep as Spark
-  allows (depth 30), one row per leaf at least;
-* ``extra_trees``: 100 unbagged trees; a random third of the features at each
-  node stands in for random thresholds, which Spark does not draw;
+* ``random_forest``: 100 bagged, fully grown trees on all features;
+* ``extra_trees``: 100 unbagged, fully grown trees with random thresholds;
 * ``gradient_boosting``: 100 rounds of depth-3 trees, squared loss, rate 0.1;
 * ``xgboost``: 100 rounds, depth 6, rate 0.3, with 80% row and feature sampling;
 * ``lightgbm``: histogram boosting with 255 bins, up to 31 leaves (depth 5)
@@ -28,19 +26,19 @@ from typing import Any, Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.models import linear
+from adlens.models import forest, linear
 from adlens.operators.encoding import TargetEncoder, TargetEncoderModel
 
 SEED = 42
 VECTOR = "_features"
 CATEGORY_COLUMNS = ["platform", "device", "placement"]
-ROWS_PER_TREE_PARTITION = 250_000
 
 LINEAR_MODELS = ["linear", "ridge", "lasso", "elasticnet", "huber", "bayesian_ridge"]
+FORESTS = ["random_forest", "extra_trees"]
 TREE_MODELS = ["random_forest", "extra_trees", "gradient_boosting", "xgboost", "lightgbm", "catboost", "adaboost"]
 ALL_MODELS = LINEAR_MODELS + TREE_MODELS
 # The models one analysis trains unless others are requested.
@@ -54,8 +52,8 @@ DEFAULT_PARAMS: dict[str, dict[str, Any]] = {
     "elasticnet": {"alpha": 1.0, "l1_ratio": 0.5},
     "huber": {"epsilon": 1.35, "alpha": 1e-4},
     "bayesian_ridge": {},
-    "random_forest": {"n_estimators": 100, "max_depth": 30, "min_samples_leaf": 1},
-    "extra_trees": {"n_estimators": 100, "max_depth": 30, "min_samples_leaf": 1},
+    "random_forest": {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1},
+    "extra_trees": {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1},
     "gradient_boosting": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0},
     "xgboost": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 0.8,
                 "colsample": 0.8},
@@ -65,15 +63,7 @@ DEFAULT_PARAMS: dict[str, dict[str, Any]] = {
 }
 
 
-def _tree_estimator(name: str, p: dict[str, Any]):
-    if name == "random_forest":
-        return RandomForestRegressor(numTrees=p["n_estimators"], maxDepth=p["max_depth"],
-                                     minInstancesPerNode=p["min_samples_leaf"], featureSubsetStrategy="all",
-                                     bootstrap=True, seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
-    if name == "extra_trees":
-        return RandomForestRegressor(numTrees=p["n_estimators"], maxDepth=p["max_depth"],
-                                     minInstancesPerNode=p["min_samples_leaf"], featureSubsetStrategy="onethird",
-                                     bootstrap=False, seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
+def _boosting_estimator(name: str, p: dict[str, Any]):
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
                             subsamplingRate=p["subsample"], lossType="squared", seed=SEED)
@@ -88,7 +78,7 @@ def _tree_estimator(name: str, p: dict[str, Any]):
     if name == "catboost":
         return GBTRegressor(maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
                             lossType="squared", seed=SEED)
-    raise ValueError(f"unknown tree model {name!r}")
+    raise ValueError(f"unknown boosting model {name!r}")
 
 
 @dataclass
@@ -148,15 +138,20 @@ def fit(name: str, train: DataFrame, features: list[str], label: str,
         from adlens.models import adaboost
         model = adaboost.fit(train, features, label, p["n_estimators"], p["max_depth"], p["learning_rate"], SEED)
         return FittedModel(name, p, features, model.predict, model.importance(), model)
+    if name in FORESTS:
+        trees = forest.fit(train, features, label, p["n_estimators"], p["max_depth"], p["min_samples_leaf"],
+                           randomised=name == "extra_trees", seed=SEED)
+        return FittedModel(name, p, features, trees.predict, trees.importance(), trees)
     encoder = None
     cols = list(features)
     if name == "catboost":
         encoder = TargetEncoder(CATEGORY_COLUMNS, label).fit(train)
         train = _encoded(encoder, train)
         cols = cols + [f"{c}_te" for c in CATEGORY_COLUMNS]
-    train = _sized_for_trees(train)
+    # A shuffle without a set number of partitions lets adaptive execution size them by their bytes.
+    train = train.select(*cols, label).repartition(*cols)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol=VECTOR, handleInvalid="skip"),
-                            _tree_estimator(name, p).setFeaturesCol(VECTOR).setLabelCol(label)])
+                            _boosting_estimator(name, p).setFeaturesCol(VECTOR).setLabelCol(label)])
     model: PipelineModel = pipe.fit(train)
     weights = model.stages[-1].featureImportances.toArray()
 
@@ -167,16 +162,6 @@ def fit(name: str, train: DataFrame, features: list[str], label: str,
     return FittedModel(name, p, cols, score, list(zip(cols, map(float, weights))), model, encoder)
 
 
-def _sized_for_trees(train: DataFrame) -> DataFrame:
-    """Tree training builds, in every partition, a histogram per open node; deep
-    trees have many nodes, so a partition should carry enough rows to pay for
-    its histograms. Coalesce (no shuffle) to about one partition per
-    ``ROWS_PER_TREE_PARTITION`` rows, never adding partitions."""
-    n = train.count()
-    want = max(1, -(-n // ROWS_PER_TREE_PARTITION))
-    return train.coalesce(want) if want < train.rdd.getNumPartitions() else train
-
-
 def _encoded(encoder: TargetEncoderModel, df: DataFrame) -> DataFrame:
     """``df`` with ``{c}_te`` columns holding the smoothed level means."""
     renamed = df.select("*", *[F.col(c).alias(f"{c}_te") for c in encoder.columns])

@@ -8,6 +8,7 @@ cross-validation are contiguous in delivery order over all such rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from adlens.operators.sequence import contiguous_folds
 from adlens.plans.delivery import current_ad_stats
 from adlens.plans.modeling import split_flags
 
+# Boosting runs many short jobs, so models trained side by side fill the cluster better.
+MODELS_AT_ONCE = 4
 KEEP = ["stat_id", "date", "platform", "device", "placement", *MODEL_FEATURES, TARGET]
 
 
@@ -77,18 +80,20 @@ def train_all(rows: DataFrame, names: list[str] | None = None, tune: str | None
     names = names or catalog.DEFAULT_MODELS
     tune_models = tune_models if tune_models is not None else catalog.LINEAR_MODELS
     train = rows.where(~F.col("is_test"))
-    out = []
-    for name in names:
+
+    def train_one(name: str) -> TrainedModel:
         try:
             params = {}
             status = "fitted"
             if tune and name in tune_models and name in tuning.GRIDS:
                 params, trials = tuning.search(name, train, features, label, method=tune)
                 status = f"tuned ({tune}, {len(trials)} candidates)"
-            out.append(TrainedModel(name, status, params, catalog.fit(name, train, features, label, params)))
+            return TrainedModel(name, status, params, catalog.fit(name, train, features, label, params))
         except Exception as exc:  # reported in the status column
-            out.append(TrainedModel(name, f"failed: {type(exc).__name__}: {exc}"[:500], {}, None))
-    return out
+            return TrainedModel(name, f"failed: {type(exc).__name__}: {exc}", {}, None)
+
+    with ThreadPoolExecutor(max_workers=MODELS_AT_ONCE) as pool:
+        return list(pool.map(train_one, names))
 
 
 def leaderboard(rows: DataFrame, trained: list[TrainedModel], cv: bool = True,
@@ -97,9 +102,10 @@ def leaderboard(rows: DataFrame, trained: list[TrainedModel], cv: bool = True,
     spark = rows.sparkSession
     ok = [t for t in trained if t.model is not None]
     metrics = test_metrics([t.model for t in ok], rows.where(F.col("is_test")), label) if ok else {}
+    with ThreadPoolExecutor(max_workers=MODELS_AT_ONCE) as pool:
+        scores = list(pool.map(lambda t: tuning.cv_scores(t.name, rows, features, label, t.params) if cv else {}, ok))
     recs = []
-    for t in ok:
-        cvs = tuning.cv_scores(t.name, rows, features, label, t.params) if cv else {}
+    for t, cvs in zip(ok, scores):
         m = metrics[t.name]
         recs.append((t.name, m["rmse"], m["mae"], m["r2"], m["adjusted_r2"], m["mape"],
                      cvs.get("cv_r2_mean"), cvs.get("cv_r2_std"), cvs.get("cv_rmse_mean")))
