@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.session import work_dir
@@ -58,6 +58,13 @@ class AdaBoostModel:
         scored = self._with_tree_predictions(df).withColumn("prediction", self.median_expr())
         return scored.drop(VECTOR, *[f"_ab_p{i}" for i in range(len(self.trees))])
 
+    def save(self, path: str) -> None:
+        """Write each tree under ``path``, and a table of their weights."""
+        for i, tree in enumerate(self.trees):
+            tree.save(f"{path}/tree-{i}")
+        weights = SparkSession.active().createDataFrame(list(enumerate(map(float, self.weights))), "tree int, weight double")
+        weights.write.parquet(f"{path}/weights")
+
     def importance(self) -> list[tuple[str, float]]:
         total = sum(self.weights) or 1.0
         acc = [0.0] * len(self.features)

@@ -3,8 +3,9 @@
 Linear models are fitted from one distributed moment pass (``linear``),
 forests of fully grown trees by ``forest``. Boosted trees are Spark ML
 estimators over an assembled feature vector, so every tree level is one
-distributed histogram aggregation and only these shallow trees reach the driver. Each fitted model scores a frame by adding a ``prediction``
-column and reports its feature importances.
+distributed histogram aggregation and only these shallow trees reach the
+driver. Each fitted model scores a frame by adding a ``prediction`` column and
+reports its feature importances.
 
 Tree presets follow the usual defaults of the libraries the analysis offers:
 
@@ -98,6 +99,12 @@ class FittedModel:
         return self.scorer(df).withColumnRenamed("prediction", output) if output != "prediction" \
             else self.scorer(df)
 
+    def save(self, path: str) -> None:
+        """Write the model under ``path``, with the encoder of its text columns if it has one."""
+        self.artifact.save(f"{path}/model")
+        if self.encoder is not None:
+            self.encoder.save(f"{path}/encoder")
+
     def importance_frame(self, spark) -> DataFrame:
         ranked = sorted(self.importance, key=lambda t: -t[1])
         return spark.createDataFrame([(self.name, f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
@@ -149,7 +156,8 @@ def fit(name: str, train: DataFrame, features: list[str], label: str,
         train = _encoded(encoder, train)
         cols = cols + [f"{c}_te" for c in CATEGORY_COLUMNS]
     # A shuffle without a set number of partitions lets adaptive execution size them by their bytes.
-    train = train.select(*cols, label).repartition(*cols)
+    # Sorted partitions give the sampling inside the estimator the same rows in every run.
+    train = train.select(*cols, label).repartition(*cols).sortWithinPartitions(*cols, label)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol=VECTOR, handleInvalid="skip"),
                             _boosting_estimator(name, p).setFeaturesCol(VECTOR).setLabelCol(label)])
     model: PipelineModel = pipe.fit(train)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.columns import all_finite
 from adlens.operators.sequence import BLOCK_ROWS, POSITION, global_positions
-from adlens.session import broadcast_checked, scratch_path
+from adlens.session import broadcast_checked, stored
 
 VECTORS_PER_TASK = 500_000
 NODE = ["_tree", "_node"]  # a node is named by its path from the root: 0 for left, 1 for right
@@ -230,11 +230,6 @@ def fit(train: DataFrame, features: list[str], label: str, n_trees: int = 100, m
     rows = (drawn.groupBy("_tree", *vector).agg(F.sum("_n").alias("_w"), F.sum(F.col("_n") * F.col("_y")).alias("_s"))
             .withColumn("_node", F.lit("")))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     rows = stored(rows, "forest-rows")
     upper: list[DataFrame] = []
     while True:

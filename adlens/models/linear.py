@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import all_finite, clean
@@ -47,6 +47,9 @@ class LinearFit:
     def to_frame(self, spark) -> DataFrame:
         return spark.createDataFrame(self.terms(), "term string, coefficient double")
 
+    def save(self, path: str) -> None:
+        self.to_frame(SparkSession.active()).write.parquet(path)
+
 
 def training_rows(df: DataFrame, features: list[str], label: str) -> DataFrame:
     """Rows where the label and every feature are present and finite."""
@@ -86,9 +89,28 @@ def fit_ridge(df: DataFrame, features: list[str], label: str, alpha: float = 1.0
     return ols_from_moments(m, features, label, alpha)
 
 
+SWEEPS_PER_TRY = 20
+
+
+def _minimum_with_signs(Sxx: np.ndarray, Sxy: np.ndarray, signs: np.ndarray, l1: float, l2: float) -> np.ndarray | None:
+    """The elastic-net minimum if its coefficients have these signs, else None."""
+    used = signs != 0
+    w = np.zeros(len(signs))
+    w[used] = _solve(Sxx[np.ix_(used, used)] + l2 * np.eye(used.sum()), Sxy[used] - l1 * signs[used])
+    slope = Sxy - Sxx @ w - l2 * w
+    rounding = 1e-9 * max(1.0, float(np.max(np.abs(Sxy))))
+    optimal = (np.sign(w) == signs).all() and (np.abs(slope - l1 * signs)[used] <= rounding).all() \
+        and (np.abs(slope[~used]) <= l1 + rounding).all()
+    return w if optimal else None
+
+
 def elastic_net_from_moments(m: Moments, features: list[str], label: str, alpha: float = 1.0,
                              l1_ratio: float = 0.5, tol: float = 1e-13, max_iter: int = 200_000) -> LinearFit:
-    """Coordinate descent on ``RSS/2n + alpha*rho*|w|_1 + alpha*(1-rho)/2*|w|²``."""
+    """Minimise ``RSS/2n + alpha*rho*|w|_1 + alpha*(1-rho)/2*|w|²``.
+
+    Coordinate descent finds which coefficients are zero and the signs of the others. Given
+    these, the minimum solves a linear system, which spares the slow last steps of the descent.
+    """
     Sxx, Sxy, _, mx, my = _split(m, features, label)
     n, p = m.n, len(features)
     l1 = n * alpha * l1_ratio
@@ -96,7 +118,7 @@ def elastic_net_from_moments(m: Moments, features: list[str], label: str, alpha:
     w = np.zeros(p)
     diag = np.diag(Sxx)
     scale = max(1.0, float(np.max(np.abs(Sxy))))
-    for _ in range(max_iter):
+    for sweep in range(1, max_iter + 1):
         biggest = 0.0
         for j in range(p):
             if diag[j] <= 0:
@@ -107,6 +129,11 @@ def elastic_net_from_moments(m: Moments, features: list[str], label: str, alpha:
             w[j] = new
         if biggest <= tol * scale:
             break
+        if sweep % SWEEPS_PER_TRY == 0:
+            solved = _minimum_with_signs(Sxx, Sxy, np.sign(w), l1, l2)
+            if solved is not None:
+                w = solved
+                break
     w = np.where(w == 0.0, 0.0, w)
     return LinearFit(features, w, float(my - mx @ w), {})
 

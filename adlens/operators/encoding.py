@@ -101,6 +101,11 @@ class TargetEncoderModel:
                 .drop("_lv", "_code")
         return out
 
+    def save(self, path: str) -> None:
+        """Write the code of every level; a row without a column number holds the code of unseen levels."""
+        unseen = self.stats.sparkSession.createDataFrame([(None, None, self.prior)], "_c int, level string, code double")
+        self.stats.unionByName(unseen).write.parquet(path)
+
 
 class TargetEncoder:
     """Replaces a level by ``w * level_mean + (1 - w) * prior`` with

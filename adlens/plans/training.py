@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.columns import MODEL_FEATURES, TARGET, all_finite
 from adlens.models import catalog, tuning
+from adlens.operators.scoring import regression_metrics
 from adlens.operators.sequence import contiguous_folds
 from adlens.plans.delivery import current_ad_stats
 from adlens.plans.modeling import split_flags
@@ -37,25 +38,18 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_metrics(models: list[catalog.FittedModel], test: DataFrame, label: str = TARGET) -> dict[str, dict]:
-    """RMSE, MAE, R², adjusted R² and MAPE of every model on ``test``, in one pass."""
-    scored = test
-    for i, m in enumerate(models):
-        scored = m.predict(scored, f"_pred_{i}")
-    y = F.col(label).cast("double")
-    aggs = [F.count(y).alias("n"), F.var_pop(y).alias("var")]
-    for i in range(len(models)):
-        e = y - F.col(f"_pred_{i}")
-        aggs += [F.avg(e * e).alias(f"mse_{i}"), F.avg(F.abs(e)).alias(f"mae_{i}"),
-                 F.avg(F.when(y != 0, F.abs(e / y) * 100.0)).alias(f"mape_{i}")]
-    row = scored.agg(*aggs).first()
-    out = {}
-    for i, m in enumerate(models):
-        n, p = row["n"], len(m.features)
-        r2 = 1.0 - row[f"mse_{i}"] / row["var"] if row["var"] else None
-        adj = 1.0 - (1.0 - r2) * (n - 1) / (n - p - 1) if r2 is not None and n - p - 1 > 0 else None
-        out[m.name] = {"rmse": row[f"mse_{i}"] ** 0.5 if row[f"mse_{i}"] is not None else None,
-                       "mae": row[f"mae_{i}"], "r2": r2, "adjusted_r2": adj, "mape": row[f"mape_{i}"]}
-    return out
+    """RMSE, MAE, R², adjusted R² and MAPE of every model on ``test``.
+
+    Each model is scored by a job of its own: the plan of all of them together outgrows the optimizer.
+    """
+    def metrics(model: catalog.FittedModel) -> dict:
+        scored = model.predict(test).select(F.col(label).cast("double").alias("actual"), "prediction")
+        row = regression_metrics(scored, len(model.features)).first().asDict()
+        del row["rows"]
+        return row
+
+    with ThreadPoolExecutor(max_workers=MODELS_AT_ONCE) as pool:
+        return dict(zip([m.name for m in models], pool.map(metrics, models)))
 
 
 @dataclass
@@ -171,7 +165,7 @@ def fit_adaboost(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_report(spark, folder, "adaboost")
 
 
-def _status_frame(spark: SparkSession, trained: list[TrainedModel]) -> DataFrame:
+def status_frame(spark: SparkSession, trained: list[TrainedModel]) -> DataFrame:
     recs = [(t.name, t.status, ", ".join(f"{k}={v}" for k, v in sorted(t.params.items()))) for t in trained]
     return spark.createDataFrame(recs, "model string, status string, params string")
 
@@ -179,7 +173,7 @@ def _status_frame(spark: SparkSession, trained: list[TrainedModel]) -> DataFrame
 def train_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train the default model list, grid-tuning the linear models; one status row per model."""
     rows = _prepared(spark, folder)
-    out = _status_frame(spark, train_all(rows)).persist()
+    out = status_frame(spark, train_all(rows)).persist()
     out.count()
     rows.unpersist()
     return out

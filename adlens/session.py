@@ -40,6 +40,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of the work folder and read back, so that a lost executor costs no recomputation."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def results_folder(spark: SparkSession) -> str:
+    """Where jobs keep results from one session to the next, unless told otherwise."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)).rstrip("/") + "/results"
+
+
 def collect_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> list:
     """Collect a table that is small by nature, refusing if it is not.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from adlens.models import catalog
 from adlens.plans import reporting
 from adlens.plans.delivery import CAMPAIGN_KPIS_SQL
 from adlens.session import scratch_path
@@ -29,6 +30,32 @@ def test_modes_and_csv_round_trip(spark):
         results.save_results(df, root, "t", "upsert")
 
 
+def test_a_stopped_write_leaves_the_table_as_it_was(spark):
+    root = scratch_path(spark, "results-test")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    with pytest.raises(FileNotFoundError):
+        results.read_results(spark, root, "t")
+    results.save_results(df, root, "t")
+    df.limit(1).write.parquet(f"{root}/t/parts/stopped")  # a part that was never entered in the log
+    assert results.read_results(spark, root, "t").count() == 3
+    results.save_results(df.limit(2), root, "t")
+    assert results.read_results(spark, root, "t").count() == 2
+
+
+def test_runs_accumulate_with_their_models(spark):
+    root = scratch_path(spark, "runs-test")
+    rows = spark.range(40).selectExpr("id as stat_id", "double(id) as a", "2.0 * id + 1 as y")
+    for run, name in (("one", "linear"), ("two", "random_forest")):
+        model = catalog.fit(name, rows, ["a"], "y", {"n_estimators": 2} if name == "random_forest" else None)
+        logged = results.log_run(root, run, name, {"seed": 42}, {"r2": 1.0}, model.importance_frame(spark),
+                                 model.importance_frame(spark), model)
+        assert [r["model"] for r in logged.collect()] == [name]
+    assert spark.read.parquet(f"{root}/runs").count() == 2
+    terms = {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{root}/models/one/model").collect()}
+    assert terms == pytest.approx({"intercept": 1.0, "a": 2.0})
+    assert spark.read.parquet(f"{root}/models/two/model/subtrees").count() == 2
+
+
 def test_save_results_table_is_the_kpi_frame(spark):
     folder = data_dir("odd")
     assert_matches_sql(reporting.save_results_table(spark, folder), CAMPAIGN_KPIS_SQL, folder,
