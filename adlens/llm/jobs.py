@@ -65,12 +65,11 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def choose_by_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its weight, and whether it is drawn as one of those like the good labelled ones.
 
-    As large a share of the documents is drawn as of the labelled ones is good and not toxic.
+    Good ones are of high quality and not toxic. Those kept out of the target set the cut.
     """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null and toxic is not null")
-    good = "quality = 1 and toxic = 0"
-    share = labels.agg(F.avg(F.when(F.expr(good), 1.0).otherwise(0.0))).first()[0] or 0.0
-    return importance.resample(documents(spark, folder), labels.where(good), share)
+    wanted = F.expr("quality = 1 and toxic = 0").alias("wanted")
+    return importance.resample_by_labels(documents(spark, folder), labels.select("doc_id", wanted))
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from adlens.llm import components, decontamination, importance, passages, simhash, url_filter
+from adlens.llm import components, decontamination, importance, jobs, passages, simhash, url_filter
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -117,6 +117,19 @@ def test_importance_draws_documents_like_the_target(spark):
     assert importance.resample(frame(spark, texts).limit(0), target, 0.5).count() == 0
 
 
+def test_the_importance_cut_does_not_follow_the_share_of_labelled_documents(spark, tmp_path):
+    rnd = random.Random(12)
+    likes, others = [[words(rnd, 1) for _ in range(200)] for _ in range(2)]
+    # Four fifths of the documents are good, but only a fifth of the labelled ones.
+    texts = [" ".join(rnd.choices(likes if k % 5 else others, k=80)) for k in range(1000)]
+    labels = [(k, int(k % 5 > 0), 0) for k in range(1000) if k % 5 == 0 or k % 80 < 5]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in jobs.choose_by_importance(spark, str(tmp_path)).where("kept").collect()}
+    good = {k for k in range(1000) if k % 5}
+    assert len(kept & good) > 0.9 * len(good) and len(kept - good) < 20
+
+
 def test_urls_are_judged_by_the_longest_rule_and_else_by_their_characters(spark):
     rnd = random.Random(10)
     rules = {"net/": "block", "good.net/en/": "allow"}
