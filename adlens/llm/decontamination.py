@@ -21,9 +21,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from adlens.llm.documents import id_and_text
 
-SEED_WORDS = 5
+SEED_WORDS = 4
 RARE = 3  # items that may share a seed
 SIMILAR = 0.8  # share of an item's words that the alignment must find
+LONG_WORDS = 13  # matched words that make a close passage count whatever share of the item they are
+SHORT_WORDS = 8  # as many are enough of a short item, if they are a share of CLOSE
+CLOSE = 0.6  # share of a close passage's words that match
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_CHARACTERS = 4_000_000  # of items that one pass over the documents looks for
 
@@ -104,7 +107,7 @@ class ItemIndex:
             self.by_size[len(seed)].add(seed)
 
     def passages(self, text: str, similar: float) -> dict[int, tuple[float, int, int]]:
-        """For each item that the text holds: the share of its words found, the first and the last word."""
+        """For each item that the text holds, or a long part of: the share of its words found, the first and the last word."""
         words = words_of(text)
         found: dict[int, tuple[float, int, int]] = {}
         for size, seeds in self.by_size.items():
@@ -122,7 +125,9 @@ class ItemIndex:
                     hits, first, last = align(wanted, words[start:stop])
                     done[item] = max(at + 1, start + last + 1)
                     share = hits / len(wanted)
-                    if share >= similar and share > found.get(self.ids[item], (0,))[0]:
+                    enough = min(LONG_WORDS, max(SHORT_WORDS, CLOSE * len(wanted)))
+                    long = hits >= enough and hits >= CLOSE * (last - first + 1)
+                    if (share >= similar or long) and share > found.get(self.ids[item], (0,))[0]:
                         found[self.ids[item]] = (share, start + first, start + last)
         return found
 
@@ -141,8 +146,11 @@ def _blocks(benchmark: DataFrame):
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """One row per document and benchmark item of which it holds at least ``similar`` of the words.
+    """One row per document and benchmark item of which it holds a copy or a long part, edited or not.
 
+    The document has at least ``similar`` of the item's words, or a passage with few other words
+    between that matches ``LONG_WORDS`` of them; of a short item, a share of ``CLOSE`` and
+    ``SHORT_WORDS`` are enough. ``similarity`` is the share of the item's words found.
     ``first_word`` and ``last_word`` count the document's words from 0. Items and documents
     without words match nothing; a null text has none. Of items with the same ``item_id`` the
     best match is reported. Repeated documents are reported each.
@@ -167,6 +175,6 @@ def _search(index: Broadcast, similar: float, batches: Iterator[pa.RecordBatch])
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of documents that hold no benchmark item, columns unchanged."""
+    """The rows of documents that hold no benchmark item and no long part of one, columns unchanged."""
     held = find_passages(docs, benchmark).select("doc_id").distinct()
     return docs.join(held, "doc_id", "left_anti").select(docs.columns)

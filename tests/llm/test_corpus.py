@@ -81,6 +81,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_parts_and_paraphrases_of_benchmark_items_are_found(spark):
+    rnd = random.Random(13)
+    long, short = words(rnd, 500).split(), words(rnd, 40).split()
+    paraphrase = [word if k % 10 < 7 else "other" for k, word in enumerate(short)]
+    texts = [[*long[:350]], [*long[200:230]], paraphrase, long[10:16], words(rnd, 200).split()]
+    docs = frame(spark, [" ".join([words(rnd, 50), *text, words(rnd, 50)]) for text in texts])
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert {k: (r.item_id, r.similarity) for k, r in rows.items()} == {0: (1, 0.7), 1: (1, 0.06), 2: (2, 0.7)}
+    assert (rows[0].first_word, rows[0].last_word) == (50, 399)
+
+
 def test_repeated_passages_are_found_inside_other_texts(spark):
     rnd = random.Random(6)
     texts, planted = [None, "", "four words are few"], set()
