@@ -198,14 +198,37 @@ def locate(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).where("doc_id is not null").mapInArrow(place, "content long, doc_id long, first_word int, last_word int")
 
 
+def merge(repeated: DataFrame, least_words: int) -> DataFrame:
+    """Repeated paragraphs as passages: neighbours that the same document keeps are one.
+
+    A stretch of neighbouring paragraphs counts as a whole, whichever documents keep its parts, and
+    ``long`` says whether it has ``least_words`` words.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "last_word", "kept_in")
+    reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_word") > reached + 1, F.lit(True))
+    marked = repeated.withColumn("apart", apart).withColumn("other", F.col("apart") | (F.col("kept_in") != F.lag("kept_in").over(in_order)))
+    numbered = marked.select(
+        *repeated.columns,
+        F.sum(F.col("apart").cast("int")).over(in_order).alias("stretch"),
+        F.sum(F.col("other").cast("int")).over(in_order).alias("passage"),
+    )
+    parts = numbered.groupBy("doc_id", "stretch", "passage", "kept_in").agg(
+        *(f(c).alias(c) for c, f in {"first_word": F.min, "last_word": F.max, "kept_first": F.min, "kept_last": F.max}.items())
+    )
+    stretch = Window.partitionBy("doc_id", "stretch")
+    words = F.max("last_word").over(stretch) - F.min("first_word").over(stretch) + 1
+    return parts.withColumn("long", words >= least_words).drop("stretch", "passage")
+
+
 def repeated_passages(docs: DataFrame, similar: float = SIMILAR, least_words: int = LEAST_WORDS) -> DataFrame:
     """The passages that a document shares with others: first and last word, and the document that keeps them.
 
     ``kept_in`` is the least ``doc_id`` of the component of similar paragraphs; ``removed`` is true
     in all other documents. Words are parted by white space and counted from 0. Neighbouring
-    paragraphs kept in the same document are one passage; passages under ``least_words`` words are
-    left alone, and so are texts of fewer than five words, null texts and repeats within one
-    document. Rows without ``doc_id`` are ignored; rows that share one are one document.
+    paragraphs kept in the same document are one passage. Stretches of neighbouring passages under
+    ``least_words`` words are left alone, and so are texts of fewer than five words, null texts and
+    repeats within one document. Rows without ``doc_id`` are ignored; rows that share one are one document.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "paragraphs")
@@ -213,17 +236,14 @@ def repeated_passages(docs: DataFrame, similar: float = SIMILAR, least_words: in
     placed = spark.read.parquet(path)
     joined = connected_components(similar_paragraphs(docs, similar))
     # A paragraph's copies are counted first, so that a very common one is a single row from here on.
-    contents = placed.groupBy("content").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    place = F.min(F.struct("doc_id", "first_word", "last_word"))
+    contents = placed.groupBy("content").agg(place.alias("least"), F.max("doc_id").alias("most"))
     rooted = contents.join(joined, contents.content == joined.node, "left").withColumn("root", F.coalesce("component", "content"))
-    shared = rooted.groupBy("root").agg(F.min("least").alias("kept_in"), F.max("most").alias("most")).where("kept_in < most")
-    repeated = placed.join(rooted.join(shared, "root").select("content", "kept_in"), "content").drop("content").distinct()
-    # Paragraphs follow each other with up to four words between their shingles.
-    in_order = Window.partitionBy("doc_id", "kept_in").orderBy("first_word")
-    new = F.coalesce(F.col("first_word") > F.lag("last_word").over(in_order) + 1, F.lit(True)).cast("int")
-    numbered = repeated.withColumn("new", new).withColumn("passage", F.sum("new").over(in_order))
-    merged = numbered.groupBy("doc_id", "kept_in", "passage").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
+    shared = rooted.groupBy("root").agg(F.min("least").alias("kept"), F.max("most").alias("most")).where("kept.doc_id < most")
+    kept = rooted.join(shared, "root").selectExpr(
+        "content", "kept.doc_id as kept_in", "kept.first_word as kept_first", "kept.last_word as kept_last"
     )
-    return merged.where(F.col("last_word") - F.col("first_word") + 1 >= least_words).select(
+    merged = merge(placed.join(kept, "content").drop("content").distinct(), least_words)
+    return merged.where("long").select(
         "doc_id", "first_word", "last_word", "kept_in", (F.col("doc_id") != F.col("kept_in")).alias("removed")
     )

@@ -108,6 +108,20 @@ def test_repeated_passages_are_found_inside_other_texts(spark):
     assert all(r.removed == (r.doc_id != r.kept_in) for r in rows)
 
 
+def test_passages_are_found_whole_when_earlier_documents_hold_a_part(spark):
+    rnd = random.Random(14)
+    texts, whole = [], []
+    for _ in range(60):
+        passage = words(rnd, 55).split()
+        texts.append(" ".join([words(rnd, 40), *passage[15:40], words(rnd, 40)]))
+        for _ in range(2):
+            whole.append(len(texts))
+            texts.append(" ".join([words(rnd, 40), *passage, words(rnd, 40)]))
+    rows = passages.repeated_passages(frame(spark, texts)).collect()
+    assert len(set(whole) - {r.doc_id for r in rows}) <= 2
+    assert {r.kept_in for r in rows if r.doc_id == 2} == {0, 1}
+
+
 def test_paragraphs_with_a_changed_word_are_similar(spark):
     rnd = random.Random(8)
     # Equal words leave no place to cut, so each text is one long paragraph.
