@@ -21,11 +21,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from adlens.llm.components import connected_components
 from adlens.llm.documents import id_and_text, whole_groups
 from adlens.llm.pretokens import Memo
-from adlens.session import scratch_path
+from adlens.session import scratch_path, stored
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -36,6 +37,14 @@ BUCKETS = 1 << 16  # counters of shingles, for their order
 PARAGRAPHS = pa.schema([("content", pa.int64()), ("doc_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32())])
 BANDS = pa.schema([("band", pa.int64()), ("content", pa.int64()), ("shingles", pa.binary())])
 COUNTS = pa.schema([("bucket", pa.int32()), ("n", pa.int64())])
+AROUND = 64  # words on either side of a short repeated passage that are compared
+RESYNC = 3  # equal words in a row after which an edit has ended
+SKIPS = sorted(((i, j) for i in range(4) for j in range(4) if i or j), key=sum)  # words that one edit may change
+
+WINDOWS = pa.schema(
+    [("doc_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("before", pa.binary()), ("after", pa.binary())]
+)
+EXTENDED = pa.schema([(c, pa.int64()) for c in ("doc_id", "kept_in", "first_word", "last_word", "kept_first", "kept_last")])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,9 +60,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(31))) * MIX
 
 
+def word_hashes(text: str) -> np.ndarray:
+    return np.fromiter(map(_word_hashes().__getitem__, text.lower().split()), np.uint64)
+
+
 def shingles_of(text: str) -> np.ndarray:
     """The hash of the five words from each word on; empty for shorter texts. Case does not matter."""
-    words = np.fromiter(map(_word_hashes().__getitem__, text.lower().split()), np.uint64)
+    words = word_hashes(text)
     if len(words) < SHINGLE:
         return words[:0]
     n = len(words) - SHINGLE + 1
@@ -198,6 +211,80 @@ def locate(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).where("doc_id is not null").mapInArrow(place, "content long, doc_id long, first_word int, last_word int")
 
 
+def follow(mine: np.ndarray, theirs: np.ndarray, similar: float) -> tuple[int, int, int]:
+    """How many words of two texts go on alike from their start, and how many of those are equal.
+
+    An edit may change, add or drop up to three words; at least the share ``similar`` must be equal.
+    """
+    mine, theirs = mine.tolist(), theirs.tolist()
+    i = j = equal = 0
+    best = (0, 0, 0)
+    while i < len(mine) and j < len(theirs):
+        if mine[i] == theirs[j]:
+            i, j, equal = i + 1, j + 1, equal + 1
+            if equal >= similar * max(i, j):
+                best = (i, j, equal)
+            continue
+        for x, y in SKIPS:
+            ahead = mine[i + x : i + x + RESYNC]
+            if len(ahead) == RESYNC and ahead == theirs[j + y : j + y + RESYNC]:
+                i, j = i + x, j + y
+                break
+        else:
+            break
+    return best
+
+
+def _windows(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The hashed words around each span (``doc_id``, ``first_word``, ``last_word``), outward from it."""
+
+    def look(batches):
+        for batch in _slices(batches):
+            rows = []
+            for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                words = word_hashes(text).astype(np.uint32)
+                for span in wanted:
+                    first, last = span["first_word"], span["last_word"]
+                    before, after = words[max(0, first - AROUND) : first][::-1], words[last + 1 : last + 1 + AROUND]
+                    rows.append((doc_id, first, last, before.tobytes(), after.tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), WINDOWS)], schema=WINDOWS)
+
+    wanted = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "last_word")).alias("wanted"))
+    texts = id_and_text(docs).join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    return texts.mapInArrow(look, from_arrow_schema(WINDOWS))
+
+
+def extend(docs: DataFrame, short: DataFrame, similar: float, least_words: int) -> DataFrame:
+    """Short repeated passages with the words around them that the document that keeps them has too, edited or not.
+
+    Those that then have ``least_words`` equal words are returned, once for either document.
+    """
+    mine = short.select("doc_id", "first_word", "last_word")
+    theirs = short.selectExpr("kept_in as doc_id", "kept_first as first_word", "kept_last as last_word")
+    path = scratch_path(docs.sparkSession, "windows")
+    _windows(docs, mine.union(theirs)).write.parquet(path)
+    windows = docs.sparkSession.read.parquet(path)
+    kept = windows.toDF("kept_in", "kept_first", "kept_last", "kept_before", "kept_after")
+    pairs = short.join(windows, ["doc_id", "first_word", "last_word"]).join(kept, ["kept_in", "kept_first", "kept_last"])
+    columns = [*EXTENDED.names, "before", "after", "kept_before", "kept_after"]
+
+    def compare_around(batches):
+        for batch in batches:
+            found = []
+            for doc_id, kept_in, first, last, kept_first, kept_last, *around in zip(*(c.to_pylist() for c in batch.columns)):
+                before, after, kept_before, kept_after = (np.frombuffer(w, np.uint32) for w in around)
+                i, j, equal = follow(before, kept_before, similar)
+                k, m, more = follow(after, kept_after, similar)
+                if min(last - first, kept_last - kept_first) + 1 + equal + more >= least_words:
+                    whole, kept_whole = (first - i, last + k), (kept_first - j, kept_last + m)
+                    found += [(doc_id, kept_in, *whole, *kept_whole), (kept_in, kept_in, *kept_whole, *kept_whole)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=EXTENDED)
+
+    return pairs.select(columns).mapInArrow(compare_around, from_arrow_schema(EXTENDED)).distinct()
+
+
 def merge(repeated: DataFrame, least_words: int) -> DataFrame:
     """Repeated paragraphs as passages: neighbours that the same document keeps are one.
 
@@ -227,7 +314,8 @@ def repeated_passages(docs: DataFrame, similar: float = SIMILAR, least_words: in
     ``kept_in`` is the least ``doc_id`` of the component of similar paragraphs; ``removed`` is true
     in all other documents. Words are parted by white space and counted from 0. Neighbouring
     paragraphs kept in the same document are one passage. Stretches of neighbouring passages under
-    ``least_words`` words are left alone, and so are texts of fewer than five words, null texts and
+    ``least_words`` words are first extended by the words around them, which may be edited, as far as
+    the document that keeps them goes on alike. Those still shorter are left alone, and so are texts of fewer than five words, null texts and
     repeats within one document. Rows without ``doc_id`` are ignored; rows that share one are one document.
     """
     spark = docs.sparkSession
@@ -243,7 +331,9 @@ def repeated_passages(docs: DataFrame, similar: float = SIMILAR, least_words: in
     kept = rooted.join(shared, "root").selectExpr(
         "content", "kept.doc_id as kept_in", "kept.first_word as kept_first", "kept.last_word as kept_last"
     )
-    merged = merge(placed.join(kept, "content").drop("content").distinct(), least_words)
-    return merged.where("long").select(
+    merged = stored(merge(placed.join(kept, "content").drop("content").distinct(), least_words), "passages")
+    short = merged.where("not long and doc_id != kept_in")
+    whole = merged.where("long").select(EXTENDED.names).union(extend(docs, short, similar, least_words))
+    return merge(whole, least_words).select(
         "doc_id", "first_word", "last_word", "kept_in", (F.col("doc_id") != F.col("kept_in")).alias("removed")
     )

@@ -118,10 +118,21 @@ def test_passages_are_found_whole_when_earlier_documents_hold_a_part(spark):
             whole.append(len(texts))
             texts.append(" ".join([words(rnd, 40), *passage, words(rnd, 40)]))
     rows = passages.repeated_passages(frame(spark, texts)).collect()
-    assert len(set(whole) - {r.doc_id for r in rows}) <= 2
+    assert set(whole) <= {r.doc_id for r in rows}
     assert {r.kept_in for r in rows if r.doc_id == 2} == {0, 1}
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    rnd = random.Random(15)
+    texts = []
+    for _ in range(100):
+        passage = words(rnd, 51).split()
+        for middle in (passage[25], "changed"):
+            texts.append(" ".join([words(rnd, 40), *passage[:25], middle, *passage[26:], words(rnd, 40)]))
+    found = {r.doc_id for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert len(found) > 0.9 * len(texts)
+
+
 def test_paragraphs_with_a_changed_word_are_similar(spark):
     rnd = random.Random(8)
     # Equal words leave no place to cut, so each text is one long paragraph.
