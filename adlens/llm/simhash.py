@@ -17,12 +17,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
 from adlens.llm.documents import id_and_text, map_rows, whole_groups
-from adlens.session import scratch_path
+from adlens.session import stored
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -31,7 +31,7 @@ LEAF = 64  # fingerprints in a group at the bottom of the index
 FAN = 8  # groups in the group above
 HOT = 50_000  # fingerprints of one topmost pattern that one task compares with as many others
 
-FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("bits", pa.int64())])
+FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("bits", pa.int64()), ("content", pa.int64())])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -53,10 +53,16 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
+    """Per document: its fingerprint and a hash of its whole text."""
+
     def start():
-        return lambda doc_id, text: (doc_id, fingerprint(text))
+        return lambda doc_id, text, content: (doc_id, fingerprint(text), content)
+
+    return map_rows(id_and_text(docs).withColumn("content", content_hash()), start, FINGERPRINTS)
 
-    return map_rows(id_and_text(docs), start, FINGERPRINTS)
+
+def content_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -170,6 +176,19 @@ def near_links(distinct: DataFrame, most: int = MAX_BITS, hot: int = HOT) -> Dat
     return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per document: fingerprint, content, and ``first``, the least id and content of its group."""
+    printed = stored(fingerprints(docs), "fingerprints")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content")))
+    distinct = printed.groupBy("bits").agg(first.alias("first"))
+    joined = connected_components(near_links(distinct.select("bits")))
+    rooted = distinct.join(joined, distinct.bits == joined.node, "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("root")
+    )
+    named = rooted.select("bits", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+    return printed.join(named, "bits").select("doc_id", "bits", "content", "first")
+
+
 def groups(docs: DataFrame) -> DataFrame:
     """Per document: its fingerprint in hexadecimal digits and the least ``doc_id`` that it is linked to.
 
@@ -177,21 +196,24 @@ def groups(docs: DataFrame) -> DataFrame:
     to a common one. Null and empty texts have fingerprint 0 and are linked like any other.
     Repeated rows are returned each, with the same group.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    fingerprints(docs).write.parquet(path)
-    printed = spark.read.parquet(path)
-    distinct = printed.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    joined = connected_components(near_links(distinct.select("bits")))
-    rooted = distinct.join(joined, distinct.bits == joined.node, "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("root")
-    )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return printed.join(named, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return _grouped(docs).select("doc_id", digits.alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of one document of each group, the one with the least ``doc_id``; columns unchanged."""
-    copies = groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, of the document with the least ``doc_id``; columns unchanged.
+
+    A row that is repeated with its ``doc_id`` stays once. Different texts that share a ``doc_id``
+    are judged each by its own group. Rows without ``doc_id`` all stay.
+    """
+    key = ["doc_id", "content"]
+    counted = _grouped(docs).where("doc_id is not null").groupBy(*key).agg(F.count("*").alias("n"), F.first("first").alias("first"))
+    kept = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
+    special = stored(counted.where(~kept | (F.col("n") > 1)).select(*key, kept.alias("kept")), "copies")
+
+    def matching(rows: DataFrame) -> Column:
+        return (docs.doc_id == rows.doc_id) & (F.xxhash64(F.coalesce(docs.text, F.lit(""))) == rows.content)
+
+    once = docs.join(special.where("kept"), matching(special), "left_semi")
+    once = once.withColumn("_content", content_hash()).dropDuplicates(["doc_id", "_content"])
+    return docs.join(special, matching(special), "left_anti").select(docs.columns).union(once.select(docs.columns))

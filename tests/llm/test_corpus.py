@@ -68,6 +68,15 @@ def test_groups_of_near_copies(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 5]
 
 
+def test_repeated_ids_keep_one_row_of_each_group(spark):
+    rnd = random.Random(16)
+    copied, single, other = (words(rnd, 300) for _ in range(3))
+    rows = [(1, copied), (1, copied), (2, copied), (2, single), (3, other), (None, None)]
+    docs = spark.createDataFrame([(k, text, "x") for k, text in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, copied), (2, single), (3, other), (None, None)], key=str)
+
+
 def test_edited_benchmark_items_are_found(spark):
     rnd = random.Random(5)
     item = words(rnd, 40).split()
