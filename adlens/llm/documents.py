@@ -48,3 +48,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = rows.slice(last)
     if held:
         yield held
+
+
+BLOCK_CHARACTERS = 4_000_000
+
+
+def blocks(items: DataFrame, characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple]]:
+    """Rows of an id and a text in blocks of bounded size, so that each can be sent to every task; at least one."""
+    block, size = [], 0
+    for row in items.toLocalIterator():
+        block.append(tuple(row))
+        size += len(row[1])
+        if size >= characters:
+            yield block
+            block, size = [], 0
+    yield block

@@ -11,10 +11,12 @@ from adlens.llm import (
     byte_bpe,
     decontamination,
     importance,
+    lexical_search,
     passages,
     personal_data,
     quality_rules,
     simhash,
+    token_automaton,
     token_counts,
     token_files,
     url_filter,
@@ -90,3 +92,13 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages that each document shares with others, and which document keeps them."""
     return passages.repeated_passages(documents(spark, folder))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the token automaton and decoded again, as digests."""
+    return token_automaton.round_trip(documents(spark, folder), vocabulary("word_bpe_49k.json"))

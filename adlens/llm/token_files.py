@@ -8,10 +8,8 @@ read by unpacking the blocks that it touches.
 from __future__ import annotations
 
 import functools
-import json
 import re
 import struct
-import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,14 +20,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from adlens.llm.documents import id_and_text
-from adlens.llm.pretokens import WORD_LEVEL, Memo, splitter
+from adlens.llm.word_bpe import WordBpe
 
 BLOCK = 8192  # ids in a block; a multiple of 8, so that every block ends on a whole byte
-TAIL = struct.Struct("<8sIIQQ")  # name of the format, bits of an id, ids in a block, blocks, documents
-NAME = b"TOKBITS1"
+TAIL = struct.Struct("<8sIIQQQ")  # name of the format, bits of an id, ids in a block, blocks, documents, those without id
+NAME = b"TOKBITS2"
 
 FILES = pa.schema([("part", pa.int64()), ("path", pa.string()), ("n_tokens", pa.int64())])
 CONTENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
@@ -53,14 +51,18 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", path))
 
 
-def write_file(path: str, documents: Iterator[tuple[int, np.ndarray]], bits: int) -> int:
-    """Write documents' ids and return their number. The file appears under its name when complete."""
+def write_file(path: str, documents: Iterator[tuple[int | None, np.ndarray]], bits: int) -> int:
+    """Write documents' token ids and return their number. The file appears under its name when complete.
+
+    Documents without an id of their own come first.
+    """
     system, place = _open(path)
     unfinished = f"{place}.{uuid.uuid4().hex}"
-    doc_ids, starts, offsets, waiting, held = [], [0], [0], [], 0
+    doc_ids, unnamed, starts, offsets, waiting, held = [], 0, [0], [0], [], 0
     with system.open_output_stream(unfinished) as out:
         for doc_id, ids in documents:
-            doc_ids.append(doc_id)
+            unnamed += doc_id is None
+            doc_ids.append(doc_id or 0)
             starts.append(starts[-1] + len(ids))
             waiting.append(ids)
             held += len(ids)
@@ -73,7 +75,7 @@ def write_file(path: str, documents: Iterator[tuple[int, np.ndarray]], bits: int
             offsets.append(offsets[-1] + out.write(pack(np.concatenate(waiting), bits)))
         for numbers in (offsets, doc_ids, starts):
             out.write(np.array(numbers, "<i8").tobytes())
-        out.write(TAIL.pack(NAME, bits, BLOCK, len(offsets) - 1, len(doc_ids)))
+        out.write(TAIL.pack(NAME, bits, BLOCK, len(offsets) - 1, len(doc_ids), unnamed))
     system.move(unfinished, place)
     return starts[-1]
 
@@ -85,7 +87,7 @@ class TokenFile:
         system, place = _open(path)
         self.file = system.open_input_file(place)
         end = self.file.size() - TAIL.size
-        name, self.bits, self.block, blocks, n = TAIL.unpack(self.file.read_at(TAIL.size, end))
+        name, self.bits, self.block, blocks, n, self.unnamed = TAIL.unpack(self.file.read_at(TAIL.size, end))
         if name != NAME:
             raise ValueError(f"{path} is no file of packed token ids")
         size = 8 * (blocks + 1 + n + n + 1)
@@ -101,49 +103,21 @@ class TokenFile:
         count = min(int(self.starts[-1]), (last + 1) * self.block) - first * self.block
         return unpack(data, self.bits, count)[start - first * self.block : stop - first * self.block]
 
-    def documents(self, together: int = 500) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Each document's id, start and ids, fetched for several documents at once."""
+    def documents(self, together: int = 500) -> Iterator[tuple[int | None, int, np.ndarray]]:
+        """Each document's id, start and token ids, fetched for several documents at once."""
         for k in range(0, len(self.doc_ids), together):
             starts = self.starts[k : k + together + 1].tolist()
             ids = self.ids(starts[0], starts[-1])
-            for doc_id, start, stop in zip(self.doc_ids[k : k + together].tolist(), starts, starts[1:]):
+            for at, start, stop in zip(range(k, k + together), starts, starts[1:]):
+                doc_id = int(self.doc_ids[at]) if at >= self.unnamed else None
                 yield doc_id, start, ids[start - starts[0] : stop - starts[0]]
 
 
-class WordBpe:
-    """A lower-case BPE vocabulary with word ends, of the tokenizers library.
-
-    The library merges each distinct word once; its repetitions are looked up.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self.model = Tokenizer.from_str(tokenizer_json).model
-        self.spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
-        self.at_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
-        self.words = splitter(WORD_LEVEL)
-        self.known = Memo(self._encode_word)
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(t.id for t in self.model.tokenize(self.spelling.pre_tokenize_str(word)[0][0]))
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text without begin and end; special tokens written out in it count as such."""
-        ids: list[int] = []
-        for part in self.at_special.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                # The vocabulary lowers one letter at a time, so a sigma at a word's end is like any other.
-                lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                ids += chain.from_iterable(map(self.known.__getitem__, self.words(lower)))
-        return ids
-
-
 @functools.lru_cache(maxsize=1)
 def _word_bpe(tokenizer_json: str) -> WordBpe:
-    """Kept by each Python worker for its next tasks."""
-    return WordBpe(tokenizer_json)
+    """Kept by each Python worker for its next tasks. The library merges each distinct word once."""
+    model = Tokenizer.from_str(tokenizer_json).model
+    return WordBpe(tokenizer_json, lambda word: tuple(t.id for t in model.tokenize(word)))
 
 
 def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> list[tuple[str, int]]:
@@ -151,7 +125,8 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str)
 
     Each task writes one file of a range of ids, so the corpus never passes through one machine.
     Every document ends with ``end_id``. Returns each file's path and the number of ids before it.
-    A task that runs twice writes the same file again. Rows with the same id are ordered by text.
+    A task that runs twice writes the same file again. Rows with the same id are ordered by text;
+    those without an id come first. Null and empty texts are the end alone.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()

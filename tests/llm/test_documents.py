@@ -58,6 +58,7 @@ def test_token_files_hold_the_library_ids_in_order(docs, tmp_path):
     library = Tokenizer.from_file(path)
     files = token_files.write_corpus(docs.repartition(5), path, 1, str(tmp_path / "corpus"))
     rows = sorted(token_files.read_corpus(docs.sparkSession, files).collect())
+    assert [row.doc_id for row in rows] == list(range(len(texts())))
     start = 0
     for row, text in zip(rows, texts(), strict=True):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -65,6 +66,17 @@ def test_token_files_hold_the_library_ids_in_order(docs, tmp_path):
         start += len(ids)
 
 
+def test_token_files_hold_documents_without_an_id(spark, tmp_path):
+    """They come first. The last text has letters that Python's tables may not know yet."""
+    path = f"{FOLDER}/word_bpe_49k.json"
+    rows = [(None, "b"), (-3, "c d"), (None, "a a a"), (0, None), (7, "x\U00010d4a\U00010d4b y")]
+    files = token_files.write_corpus(spark.createDataFrame(rows, "doc_id long, text string"), path, 1, str(tmp_path / "corpus"))
+    found = sorted(token_files.read_corpus(spark, files).collect(), key=lambda r: r.start)
+    assert [(r.doc_id, r.n_tokens) for r in found[:-1]] == [(None, 4), (None, 2), (-3, 3), (0, 1)]
+    last = np.array([*Tokenizer.from_file(path).encode(rows[-1][1], add_special_tokens=False).ids, 1], "<u4")
+    assert (found[-1].doc_id, found[-1].ids_crc32) == (7, zlib.crc32(last.tobytes()))
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17])
 def test_any_stretch_of_a_token_file_can_be_read(tmp_path, bits):
     rnd = np.random.default_rng(bits)
