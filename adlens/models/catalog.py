@@ -1,10 +1,8 @@
 """The regression models the analysis can train, behind one interface.
 
 Linear models are fitted from one distributed moment pass (``linear``),
-forests of fully grown trees by ``forest``. Boosted trees are Spark ML
-estimators over an assembled feature vector, so every tree level is one
-distributed histogram aggregation and only these shallow trees reach the
-driver. Each fitted model scores a frame by adding a ``prediction`` column and
+forests of fully grown trees by ``forest`` and boosted trees by ``boosting``,
+of which only the shallow trees reach the driver. Each fitted model scores a frame by adding a ``prediction`` column and
 reports its feature importances.
 
 Tree presets follow the usual defaults of the libraries the analysis offers:
@@ -13,33 +11,33 @@ Tree presets follow the usual defaults of the libraries the analysis offers:
 * ``extra_trees``: 100 unbagged, fully grown trees with random thresholds;
 * ``gradient_boosting``: 100 rounds of depth-3 trees, squared loss, rate 0.1;
 * ``xgboost``: 100 rounds, depth 6, rate 0.3, with 80% row and feature sampling;
-* ``lightgbm``: histogram boosting with 255 bins, up to 31 leaves (depth 5)
-  and at least 20 rows per leaf, rate 0.1;
+* ``lightgbm``: boosting with up to 31 leaves of at least 20 rows at any
+  depth, rate 0.1;
 * ``catboost``: depth-6 boosting, rate 0.1, on the measures plus the
-  target-encoded platform, device and placement.
+  target-encoded platform, device and placement. A training row's codes come
+  from other rows, so they do not tell its own label;
 * ``adaboost``: AdaBoost.R2 with 50 depth-3 trees (``adaboost`` module).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Callable
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.models import forest, linear
+from adlens.models import boosting, forest, linear
 from adlens.operators.encoding import TargetEncoder, TargetEncoderModel
 
 SEED = 42
-VECTOR = "_features"
+ENCODING_PARTS = 5  # training rows of one part are coded by the labels of the others
 CATEGORY_COLUMNS = ["platform", "device", "placement"]
 
 LINEAR_MODELS = ["linear", "ridge", "lasso", "elasticnet", "huber", "bayesian_ridge"]
 FORESTS = ["random_forest", "extra_trees"]
+BOOSTED = ["gradient_boosting", "xgboost", "lightgbm", "catboost"]
 TREE_MODELS = ["random_forest", "extra_trees", "gradient_boosting", "xgboost", "lightgbm", "catboost", "adaboost"]
 ALL_MODELS = LINEAR_MODELS + TREE_MODELS
 # The models one analysis trains unless others are requested.
@@ -64,22 +62,12 @@ DEFAULT_PARAMS: dict[str, dict[str, Any]] = {
 }
 
 
-def _boosting_estimator(name: str, p: dict[str, Any]):
-    if name == "gradient_boosting":
-        return GBTRegressor(maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
-                            subsamplingRate=p["subsample"], lossType="squared", seed=SEED)
-    if name == "xgboost":
-        return GBTRegressor(maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
-                            subsamplingRate=p["subsample"], featureSubsetStrategy=str(p["colsample"]),
-                            lossType="squared", seed=SEED)
-    if name == "lightgbm":
-        depth = max(1, (int(p["num_leaves"]) - 1).bit_length())
-        return GBTRegressor(maxIter=p["n_estimators"], maxDepth=depth, stepSize=p["learning_rate"],
-                            maxBins=255, minInstancesPerNode=p["min_child_samples"], lossType="squared", seed=SEED)
-    if name == "catboost":
-        return GBTRegressor(maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
-                            lossType="squared", seed=SEED)
-    raise ValueError(f"unknown boosting model {name!r}")
+def boosting_settings(name: str, params: dict[str, Any]) -> boosting.Settings:
+    """The settings of a boosting model, defaults included."""
+    p = {**DEFAULT_PARAMS[name], **params}
+    return boosting.Settings(
+        rounds=p["n_estimators"], rate=p["learning_rate"], depth=p.get("max_depth"), leaves=p.get("num_leaves"),
+        least_rows=p.get("min_child_samples", 1), row_share=p.get("subsample", 1.0), feature_share=p.get("colsample", 1.0), seed=SEED)
 
 
 @dataclass
@@ -149,25 +137,25 @@ def fit(name: str, train: DataFrame, features: list[str], label: str,
         trees = forest.fit(train, features, label, p["n_estimators"], p["max_depth"], p["min_samples_leaf"],
                            randomised=name == "extra_trees", seed=SEED)
         return FittedModel(name, p, features, trees.predict, trees.importance(), trees)
-    encoder = None
-    cols = list(features)
+    encoder, cols = None, list(features)
     if name == "catboost":
         encoder = TargetEncoder(CATEGORY_COLUMNS, label).fit(train)
-        train = _encoded(encoder, train)
-        cols = cols + [f"{c}_te" for c in CATEGORY_COLUMNS]
-    # A shuffle without a set number of partitions lets adaptive execution size them by their bytes.
-    # Sorted partitions give the sampling inside the estimator the same rows in every run.
-    train = train.select(*cols, label).repartition(*cols).sortWithinPartitions(*cols, label)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol=VECTOR, handleInvalid="skip"),
-                            _boosting_estimator(name, p).setFeaturesCol(VECTOR).setLabelCol(label)])
-    model: PipelineModel = pipe.fit(train)
-    weights = model.stages[-1].featureImportances.toArray()
+        train = _encoded_apart(train, label)
+        cols += [f"{c}_te" for c in CATEGORY_COLUMNS]
+    trees = boosting.bin_rows(train, cols, label).fit([boosting_settings(name, p)])[0]
 
     def score(df: DataFrame) -> DataFrame:
-        src = _encoded(encoder, df) if encoder is not None else df
-        return model.transform(src).drop(VECTOR, *[f"{c}_te" for c in CATEGORY_COLUMNS if encoder is not None])
+        return trees.predict(_encoded(encoder, df) if encoder else df).select(*df.columns, "prediction")
+
+    return FittedModel(name, p, cols, score, trees.importance(), trees, encoder)
+
 
-    return FittedModel(name, p, cols, score, list(zip(cols, map(float, weights))), model, encoder)
+def _encoded_apart(train: DataFrame, label: str) -> DataFrame:
+    """Training rows with the codes that the rows of the other parts give them."""
+    part = F.pmod(F.xxhash64("stat_id"), F.lit(ENCODING_PARTS))
+    parts = [_encoded(TargetEncoder(CATEGORY_COLUMNS, label).fit(train.where(part != k)), train.where(part == k))
+             for k in range(ENCODING_PARTS)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _encoded(encoder: TargetEncoderModel, df: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from adlens.operators.sequence import BLOCK_ROWS, POSITION, global_positions
 from adlens.session import broadcast_checked, stored
 
 VECTORS_PER_TASK = 500_000
+TREES_PER_TASK = 4  # that a task grows on its copy of the rows, if all of them fit in one task
 NODE = ["_tree", "_node"]  # a node is named by its path from the root: 0 for left, 1 for right
 SUBTREE = ("_tree int, _node string, feature array<int>, threshold array<double>, child array<int>, "
            "value array<double>, gain array<double>")
@@ -73,8 +74,9 @@ def grow_subtree(x: np.ndarray, w: np.ndarray, s: np.ndarray, min_leaf: int, lev
             rows = order[f]
             k, v = node[rows], x[f, rows]
             starts = np.searchsorted(k, np.arange(n_open))
-            left_w, left_s = np.cumsum(w[rows]), np.cumsum(s[rows])
-            left_w, left_s = (a - (a[starts] - b[rows][starts])[k] for a, b in ((left_w, w), (left_s, s)))
+            each_w, each_s = w[rows], s[rows]
+            left_w, left_s = np.cumsum(each_w), np.cumsum(each_s)
+            left_w, left_s = (a - (a[starts] - b[starts])[k] for a, b in ((left_w, each_w), (left_s, each_s)))
             right_w, right_s = weight[k] - left_w, total[k] - left_s
             allowed = (left_w >= min_leaf) & (right_w >= min_leaf)
             allowed[:-1] &= v[:-1] < v[1:]
@@ -97,10 +99,11 @@ def grow_subtree(x: np.ndarray, w: np.ndarray, s: np.ndarray, min_leaf: int, lev
         rows = order[0]
         k = node[rows]
         node[rows] = np.where(split[k], 2 * rank[k] + (x[by[k], rows] > cut[k]), -1)
+        n_open = 2 * int(split.sum())
+        small = np.uint16 if n_open <= 1 << 16 else np.int64  # short numbers sort faster
         for f, rows in enumerate(order):
             rows = rows[node[rows] >= 0]
-            order[f] = rows[np.argsort(node[rows], kind="stable")]
-        n_open = 2 * int(split.sum())
+            order[f] = rows[np.argsort(node[rows].astype(small), kind="stable")]
         n_nodes += n_open
         level += 1
     return dict(zip(("feature", "threshold", "child", "value"), map(np.concatenate, zip(*grown))), gain=gain)
@@ -212,6 +215,34 @@ class Forest:
             splits.write.parquet(f"{path}/upper-{level}")
 
 
+def _grow_whole(rows: DataFrame, vector: list[str], n_trees: int, min_leaf: int, levels: int | None, randomised: bool,
+                seed: int) -> DataFrame:
+    """Whole trees on rows (_key, the vector, _y) that fit in one task; each task draws and grows a few trees."""
+    tasks = -(-n_trees // TREES_PER_TASK)
+    numbers = [F.col("_task") * TREES_PER_TASK + i for i in range(TREES_PER_TASK)]
+    dealt = (rows.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+             .select("_task", *vector, "_y", *[(F.lit(1) if randomised else poisson_draw("_key", t, seed)).alias(f"_n{i}")
+                                               for i, t in enumerate(numbers)]))
+
+    def grow(task: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        x, y = group[vector].to_numpy().T, group["_y"].to_numpy()
+        order = np.lexsort(x[::-1])
+        x, y = x[:, order], y[order]
+        new = np.append(True, (x[:, 1:] != x[:, :-1]).any(axis=0))
+        same, x = np.cumsum(new) - 1, x[:, new]
+        grown = []
+        for i in range(min(TREES_PER_TASK, n_trees - int(task[0]) * TREES_PER_TASK)):
+            number, n = int(task[0]) * TREES_PER_TASK + i, group[f"_n{i}"].to_numpy()[order]
+            w, s = np.bincount(same, n), np.bincount(same, n * y)
+            used = w > 0
+            draws = (lambda level: threshold_draws(seed, number, level, len(vector))) if randomised else None
+            if used.any():
+                grown.append({"_tree": number, "_node": "", **grow_subtree(x[:, used], w[used], s[used], min_leaf, levels, draws)})
+        return pd.DataFrame(grown, columns=["_tree", "_node", "feature", "threshold", "child", "value", "gain"])
+
+    return dealt.repartitionByRange(tasks, "_task").groupBy("_task").applyInPandas(grow, SUBTREE)
+
+
 def fit(train: DataFrame, features: list[str], label: str, n_trees: int = 100, max_depth: int | None = None,
         min_leaf: int = 1, randomised: bool = False, key: str = "stat_id", seed: int = 42,
         vectors_per_task: int = VECTORS_PER_TASK) -> Forest:
@@ -223,10 +254,16 @@ def fit(train: DataFrame, features: list[str], label: str, n_trees: int = 100, m
     """
     spark, vector = train.sparkSession, _vector(features)
     tree = F.col("_tree")
-    drawn = (train.select(F.col(key), *[F.col(f).cast("double").alias(c) for f, c in zip(features, vector)],
-                          F.col(label).cast("double").alias("_y"),
-                          F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_tree"))
-             .withColumn("_n", F.lit(1) if randomised else poisson_draw(key, tree, seed)).where("_n > 0"))
+    named = [F.col(f).cast("double").alias(c) for f, c in zip(features, vector)]
+    given = stored(train.select(F.col(key).alias("_key"), *named, F.col(label).cast("double").alias("_y")), "forest-given")
+    count = given.count()
+    if not count:
+        raise ValueError("no training rows")
+    if count <= vectors_per_task:
+        trees = _grow_whole(given, vector, n_trees, min_leaf, max_depth, randomised, seed)
+        return Forest(features, n_trees, [], stored(trees, "forest-trees"))
+    drawn = (given.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+             .withColumn("_n", F.lit(1) if randomised else poisson_draw("_key", tree, seed)).where("_n > 0"))
     rows = (drawn.groupBy("_tree", *vector).agg(F.sum("_n").alias("_w"), F.sum(F.col("_n") * F.col("_y")).alias("_s"))
             .withColumn("_node", F.lit("")))
 
@@ -261,7 +298,4 @@ def fit(train: DataFrame, features: list[str], label: str, n_trees: int = 100, m
                              min_leaf, None if max_depth is None else max_depth - depth, draws)
         return pd.DataFrame([{"_tree": number, "_node": node[1], **grown}])
 
-    subtrees = stored(rows.groupBy(*NODE).applyInPandas(grow, SUBTREE), "forest-trees")
-    if subtrees.isEmpty():
-        raise ValueError("no training rows")
-    return Forest(features, n_trees, upper, subtrees)
+    return Forest(features, n_trees, upper, stored(rows.groupBy(*NODE).applyInPandas(grow, SUBTREE), "forest-trees"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import all_finite, clean
-from adlens.models.gram import Moments, moments
+from adlens.models.gram import Moments, moments, product_sums
 from adlens.operators.scoring import LinearPredictor
 
 
@@ -249,23 +249,7 @@ def score(df: DataFrame, fit: LinearFit, key: str = "stat_id") -> DataFrame:
 def fold_moments(df: DataFrame, names: list[str], fold_col: str = "fold") -> tuple[np.ndarray, dict[int, dict]]:
     """Per-fold count, sums and sums of products of ``names`` shifted by their
     overall means (so per-fold Gram matrices can be combined without loss)."""
-    overall = df.agg(*[F.avg(clean(c)).alias(f"m{i}") for i, c in enumerate(names)]).first()
-    shift = np.array([overall[f"m{i}"] or 0.0 for i in range(len(names))])
-    xs = [clean(c) - F.lit(float(shift[i])) for i, c in enumerate(names)]
-    p = len(names)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"q{i}_{j}"))
-    per = {}
-    for r in df.groupBy(fold_col).agg(*aggs).collect():
-        s = np.array([r[f"s{i}"] for i in range(p)])
-        q = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                q[i, j] = q[j, i] = r[f"q{i}_{j}"]
-        per[r[fold_col]] = {"n": r["n"], "s": s, "q": q}
-    return shift, per
+    return product_sums(df, names, fold_col)
 
 
 def training_moments(names: list[str], shift: np.ndarray, per: dict[int, dict], held_out) -> Moments:
