@@ -8,6 +8,7 @@ rule, so the hand-over size never changes a tree:
 
 * a split sends ``feature <= threshold`` left and must lower the squared error most;
   ties go to the earlier feature, then to the smaller threshold;
+* a node whose vectors all have the same mean label is a leaf;
 * bagged trees try every value; randomised ones try one threshold per feature,
   drawn between the node's smallest and largest value.
 
@@ -30,6 +31,7 @@ from adlens.session import broadcast_checked, stored
 
 VECTORS_PER_TASK = 500_000
 TREES_PER_TASK = 4  # that a task grows on its copy of the rows, if all of them fit in one task
+SAME = 1e-12  # relative difference of mean labels that is only rounding
 NODE = ["_tree", "_node"]  # a node is named by its path from the root: 0 for left, 1 for right
 SUBTREE = ("_tree int, _node string, feature array<int>, threshold array<double>, child array<int>, "
            "value array<double>, gain array<double>")
@@ -69,7 +71,10 @@ def grow_subtree(x: np.ndarray, w: np.ndarray, s: np.ndarray, min_leaf: int, lev
     while n_open:
         rows = order[0]
         weight, total = (np.bincount(node[rows], a[rows], n_open) for a in (w, s))
-        best, by, cut = np.full(n_open, -np.inf), np.full(n_open, -1), np.zeros(n_open)
+        mean, firsts = s[rows] / w[rows], np.searchsorted(node[rows], np.arange(n_open))
+        low, high = np.minimum.reduceat(mean, firsts), np.maximum.reduceat(mean, firsts)
+        mixed = high - low > SAME * np.maximum(abs(low), abs(high))
+        best, by, cut = np.where(mixed, -np.inf, np.inf), np.full(n_open, -1), np.zeros(n_open)
         for f in range(len(x)) if levels is None or level < levels else ():
             rows = order[f]
             k, v = node[rows], x[f, rows]
@@ -124,7 +129,11 @@ def _split_large(rows: DataFrame, vector: list[str], min_leaf: int, cuts: DataFr
     each = F.inline(F.array(*[F.struct(F.lit(i).alias("_by"), F.col(c).alias("_v")) for i, c in enumerate(vector)]))
     group = [*NODE, "_by"]
     values = rows.select(*NODE, "_w", "_s", each).groupBy(*group, "_v").agg(F.sum("_w").alias("_w"), F.sum("_s").alias("_s"))
-    totals = rows.groupBy(*NODE).agg(F.sum("_w").alias("_tw"), F.sum("_s").alias("_ts"))
+    low, high = F.min(F.col("_s") / F.col("_w")), F.max(F.col("_s") / F.col("_w"))
+    totals = (rows.groupBy(*NODE)
+              .agg(F.sum("_w").alias("_tw"), F.sum("_s").alias("_ts"),
+                   (high - low > SAME * F.greatest(F.abs(low), F.abs(high))).alias("_mixed"))
+              .where("_mixed").drop("_mixed"))
     if cuts is None:
         placed, _ = global_positions(values, [*group, "_v"])
         placed = placed.withColumn("_block", F.floor(F.col(POSITION) / BLOCK_ROWS))
