@@ -1,14 +1,14 @@
 """Find documents that hold passages of benchmark items, also edited ones.
 
-Word sequences of the items that few other items share serve as seeds: a document that holds one
-is aligned with that item around the place where the seed lies. The Smith-Waterman alignment
-allows for words that were changed, left out or put in.
+Word sequences of the items serve as seeds, the rarest of each stretch: a document that holds one is
+aligned with that item around the place where the seed lies. The Smith-Waterman alignment allows
+for words that were changed, left out or put in.
 """
 
 from __future__ import annotations
 
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adlens.llm.documents import id_and_text
+from adlens.llm.documents import blocks, id_and_text
 
 SEED_WORDS = 4
-RARE = 3  # items that may share a seed
+RARE = 3  # items up to which a sequence that they share is a seed anyway
+STRETCH = 6  # neighbouring sequences of which the rarest is a seed, however many items share it
 SIMILAR = 0.8  # share of an item's words that the alignment must find
 LONG_WORDS = 13  # matched words that make a close passage count whatever share of the item they are
 SHORT_WORDS = 8  # as many are enough of a short item, if they are a share of CLOSE
 CLOSE = 0.6  # share of a close passage's words that match
 MATCH, MISMATCH, GAP = 2, -1, -1
-BLOCK_CHARACTERS = 4_000_000  # of items that one pass over the documents looks for
 
 PASSAGES = pa.schema(
     [("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]
@@ -45,24 +45,28 @@ def _sequences(words: list[bytes], size: int):
     return zip(*(words[k:] for k in range(size)))
 
 
-def choose_seeds(items: dict[int, list[bytes]]) -> dict[tuple, list[tuple[int, int]]]:
-    """Map each rare sequence of words to the items that hold it and its places there.
+def item_sequences(words: list[bytes]) -> list[tuple]:
+    """The sequences of an item that may be seeds; one that is shorter than a seed is a single sequence."""
+    return list(_sequences(words, min(SEED_WORDS, len(words)))) if words else []
 
-    Sequences that more than ``RARE`` items share, such as common instructions, are no seeds;
-    an item that has no others keeps its least shared ones. An item shorter than a seed is one
-    sequence.
+
+def choose_seeds(items: dict[int, list[bytes]], crowded: dict[tuple, int]) -> dict[tuple, list[tuple[int, int]]]:
+    """Map each seed to the items that hold it and its places there.
+
+    ``crowded`` says how many items share a sequence, where they are more than ``RARE``. Such
+    sequences, common instructions for example, are seeds only where no rarer one is near, so a
+    passage that many items share still has some.
     """
-    places = defaultdict(list)
+    seeds = defaultdict(list)
     for item, words in items.items():
-        for at, sequence in enumerate(_sequences(words, min(SEED_WORDS, len(words)))):
-            places[sequence].append((item, at))
-    sharing = {sequence: len({item for item, _ in found}) for sequence, found in places.items()}
-    least = defaultdict(lambda: RARE)
-    for item, words in items.items():
-        if words:
-            least[item] = max(RARE, min(sharing[s] for s in _sequences(words, min(SEED_WORDS, len(words)))))
-    seeds = {s: [(i, at) for i, at in found if sharing[s] <= least[i]] for s, found in places.items()}
-    return {s: found for s, found in seeds.items() if found}
+        sequences = item_sequences(words)
+        sharing = [crowded.get(sequence, 0) for sequence in sequences]
+        chosen = {at for at, n in enumerate(sharing) if not n}
+        for start in range(max(1, len(sharing) - STRETCH + 1)):
+            chosen.add(min(range(start, min(start + STRETCH, len(sharing))), key=sharing.__getitem__, default=-1))
+        for at in sorted(chosen - {-1}):
+            seeds[sequences[at]].append((item, at))
+    return dict(seeds)
 
 
 def align(item: list[bytes], passage: list[bytes]) -> tuple[int, int, int]:
@@ -98,10 +102,11 @@ def align(item: list[bytes], passage: list[bytes]) -> tuple[int, int, int]:
 class ItemIndex:
     """A block of benchmark items and the seeds that lead to them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], crowded: dict[tuple, int]):
         self.ids = [item_id for item_id, _ in items]
         self.words = {k: words_of(text) for k, (_, text) in enumerate(items)}
-        self.seeds = choose_seeds(self.words)
+        self.counts = {k: Counter(words) for k, words in self.words.items()}
+        self.seeds = choose_seeds(self.words, crowded)
         self.by_size = defaultdict(set)
         for seed in self.seeds:
             self.by_size[len(seed)].add(seed)
@@ -122,27 +127,43 @@ class ItemIndex:
                     slack = len(wanted) // 4 + 1
                     start = max(0, at - place - slack)
                     stop = at - place + len(wanted) + slack
+                    enough = min(LONG_WORDS, max(SHORT_WORDS, CLOSE * len(wanted)))
+                    there = (self.counts[item] & Counter(words[start:stop])).total()
+                    if there < min(enough, similar * len(wanted)):
+                        continue  # the alignment cannot match more words than both have
                     hits, first, last = align(wanted, words[start:stop])
                     done[item] = max(at + 1, start + last + 1)
                     share = hits / len(wanted)
-                    enough = min(LONG_WORDS, max(SHORT_WORDS, CLOSE * len(wanted)))
                     long = hits >= enough and hits >= CLOSE * (last - first + 1)
                     if (share >= similar or long) and share > found.get(self.ids[item], (0,))[0]:
                         found[self.ids[item]] = (share, start + first, start + last)
         return found
 
 
-def _blocks(benchmark: DataFrame):
-    """The items in blocks of bounded size, so that each can be sent to every task."""
-    block, size = [], 0
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
-    for row in items.toLocalIterator():
-        block.append((row[0], row[1]))
-        size += len(row[1])
-        if size >= BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-    yield block
+def crowded_sequences(items: DataFrame) -> DataFrame:
+    """The items (``item_id``, ``text``), each with the sequences that more than ``RARE`` items share and their number."""
+
+    def deal(batches):
+        for batch in batches:
+            for item_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = [b" ".join(sequence) for sequence in set(item_sequences(words_of(text)))]
+                yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(found), pa.int64()), pa.array(found, pa.binary())], ["item_id", "sequence"])
+
+    dealt = items.mapInArrow(deal, "item_id long, sequence binary").distinct()
+    crowded = dealt.groupBy("sequence").count().where(F.col("count") > RARE)
+    mine = dealt.join(crowded, "sequence").groupBy("item_id").agg(F.collect_list(F.struct("sequence", "count")).alias("crowded"))
+    return items.join(mine.withColumnRenamed("item_id", "of"), F.col("item_id").eqNullSafe(F.col("of")), "left").select("item_id", "text", "crowded")
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The items in blocks of bounded size, each sent to every task. How they are cut changes no result."""
+    texts = benchmark.where("text is not null").groupBy(F.col("item_id").cast("long").alias("item_id"))
+    # Rows with the same id are told apart by a line break of their own, which no word crosses.
+    items = texts.agg(F.array_join(F.sort_array(F.collect_set("text")), "\n").alias("text"))
+    for block in blocks(crowded_sequences(items)):
+        crowded = {tuple(bytes(c["sequence"]).split()): c["count"] for _, _, found in block for c in found or ()}
+        index = ItemIndex([(item_id, text) for item_id, text, _ in block], crowded)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -152,15 +173,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILA
     between that matches ``LONG_WORDS`` of them; of a short item, a share of ``CLOSE`` and
     ``SHORT_WORDS`` are enough. ``similarity`` is the share of the item's words found.
     ``first_word`` and ``last_word`` count the document's words from 0. Items and documents
-    without words match nothing; a null text has none. Of items with the same ``item_id`` the
-    best match is reported. Repeated documents are reported each.
+    without words match nothing; a null text has none. Different texts with the same ``item_id`` are
+    one item. Repeated documents are reported each.
     """
     texts = id_and_text(docs)
-    results = []
-    for block in _blocks(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block))
-        results.append(texts.mapInArrow(partial(_search, index, similar), from_arrow_schema(PASSAGES)))
-    return reduce(DataFrame.union, results)
+    found = (texts.mapInArrow(partial(_search, index, similar), from_arrow_schema(PASSAGES)) for index in _indexes(benchmark))
+    return reduce(DataFrame.union, found)
 
 
 def _search(index: Broadcast, similar: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +193,14 @@ def _search(index: Broadcast, similar: float, batches: Iterator[pa.RecordBatch])
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of documents that hold no benchmark item and no long part of one, columns unchanged."""
-    held = find_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+    """The rows of documents that hold no benchmark item and no long part of one, columns unchanged.
+
+    Each row is judged by its own text, also where ``doc_id`` is null or repeated.
+    """
+
+    def clean(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            yield batch.filter(pa.array([not index.value.passages(text or "", SIMILAR) for text in texts], pa.bool_()))
+
+    return reduce(lambda kept, index: kept.mapInArrow(partial(clean, index), docs.schema), _indexes(benchmark), docs)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -78,7 +80,8 @@ def base_spans(text: str) -> list[Span]:
     """E-mail addresses, IPv4 addresses, payment cards and international phone numbers."""
     found = list(emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         if 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
@@ -90,12 +93,17 @@ def base_spans(text: str) -> list[Span]:
 
 
 def scored_spans(text: str, taken: list[Span]) -> Iterator[Span]:
-    """Bank accounts and local phone numbers, where checksum and context speak for them."""
+    """Bank accounts and local phone numbers, where checksum and context speak for them.
+
+    ``taken`` holds spans by their start, which the new ones may not overlap.
+    """
+    starts, reach = [s.start for s in taken], list(accumulate((s.end for s in taken), max))
     for kind, pattern in (("iban", IBAN), ("local_phone", LOCAL_PHONE)):
         for m in pattern.finditer(text):
             if kind == "iban" and not mod_97(m[0].replace(" ", "")):
                 continue
-            if any(s.start < m.end() and m.start() < s.end for s in taken):
+            before = bisect_left(starts, m.end())
+            if before and reach[before - 1] > m.start():
                 continue
             near = re.findall(r"\w+", text[max(0, m.start() - NEAR) : m.start()].lower())
             if SCORES[kind] + BOOST * any(word in near for word in CONTEXT[kind]) >= SURE:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5  # characters that a prediction looks back
-BUCKETS = 1 << 18  # counters of each model; sequences are hashed to them
+COUNTERS = 8  # of each model for every distinct sequence, so that few share one
+LEAST_BITS = 18  # of the number of counters
 SMOOTHING = 2.0  # weight of the prediction from a shorter context, in observations
 START, END = b"\x02", b"\x03"
 
@@ -42,20 +43,33 @@ def matching_rule(rules: dict[str, str]) -> Column:
 
 
 def sequences(text: str) -> np.ndarray:
-    """Buckets of the sequences of 1 to ``ORDER`` + 1 characters that end at each place, one row per length."""
+    """Hashes of the sequences of 1 to ``ORDER`` + 1 characters that end at each place, one row per length."""
     data = np.frombuffer(START * ORDER + text.encode() + END, np.uint8).astype(np.uint64)
     n, rows, hashed = len(data) - ORDER + 1, [], np.uint64(0)
     for back in range(ORDER + 1):
         padded = np.concatenate([np.full(1, START[0], np.uint64), data])
         hashed = (hashed + padded[ORDER - back : ORDER - back + n] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(29)
-        rows.append(hashed % np.uint64(BUCKETS))
-    return np.array(rows).astype(np.int64)
+        rows.append(hashed)
+    return np.array(rows)
+
+
+def counters_for(decided: DataFrame) -> int:
+    """How many counters a model needs: a power of two that grows with the distinct sequences."""
+
+    def distinct(batches):
+        for batch in batches:
+            found = [sequences(address).ravel() for address in batch.column(0).to_pylist()]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)).view(np.int64))], ["sequence"])
+
+    seen = decided.select("address").mapInArrow(distinct, "sequence long").agg(F.approx_count_distinct("sequence")).first()[0]
+    return 1 << max(LEAST_BITS, (COUNTERS * seen).bit_length())
 
 
 def log_likelihood(counts: np.ndarray, found: np.ndarray) -> float:
-    """The mean log-probability of a text's characters, each given those before it."""
-    seen = counts[found]
+    """The mean log-probability of a text's characters, each given those before it; ``found`` are its sequences."""
+    seen = counts[found % np.uint64(len(counts))]
     p = np.full(found.shape[1] - 1, 1 / 256)
     for length in range(ORDER + 1):
         # What a context was followed by in total is how often it occurred at the place before.
@@ -64,14 +78,14 @@ def log_likelihood(counts: np.ndarray, found: np.ndarray) -> float:
     return float(np.log(p).mean())
 
 
-def count_sequences(decided: DataFrame) -> dict[bool, np.ndarray]:
+def count_sequences(decided: DataFrame, size: int) -> dict[bool, np.ndarray]:
     """The counters of both models, from columns ``allowed`` and ``address``; each task adds up its own first."""
 
     def count(batches):
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((2, size), np.int64)
         for batch in batches:
             for allowed, address in zip(*(c.to_pylist() for c in batch.columns)):
-                np.add.at(counts[int(allowed)], sequences(address).ravel(), 1)
+                np.add.at(counts[int(allowed)], sequences(address).ravel() % np.uint64(size), 1)
         for allowed in (False, True):
             buckets = np.flatnonzero(counts[int(allowed)])
             columns = [np.full(len(buckets), allowed), buckets.astype(np.int32), counts[int(allowed)][buckets]]
@@ -79,7 +93,7 @@ def count_sequences(decided: DataFrame) -> dict[bool, np.ndarray]:
 
     parts = decided.select("allowed", "address").mapInArrow(count, "allowed boolean, bucket int, n long")
     total = parts.groupBy("allowed", "bucket").agg(F.sum("n").alias("n")).toArrow()  # at most two rows per bucket
-    models = {False: np.zeros(BUCKETS), True: np.zeros(BUCKETS)}
+    models = {False: np.zeros(size), True: np.zeros(size)}
     allowed, bucket, n = (total.column(c).to_numpy() for c in ("allowed", "bucket", "n"))
     for side in models:
         models[side][bucket[allowed == side]] = n[allowed == side]
@@ -113,7 +127,8 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     split = split.withColumn("by_rule", by_rule)
     decided = split.where("rule is not null").select((F.col("by_rule") == "allow").alias("allowed"), address.alias("address"))
     held_out = F.pmod(F.xxhash64("address"), F.lit(10)) == 0
-    models = pages.sparkSession.sparkContext.broadcast(count_sequences(decided.where(~held_out)))
+    learnt = decided.where(~held_out)
+    models = pages.sparkSession.sparkContext.broadcast(count_sequences(learnt, counters_for(learnt)))
 
     @F.pandas_udf("double")
     def score(addresses):

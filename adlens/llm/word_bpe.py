@@ -34,13 +34,13 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self.at_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.words, self.strange = splitter(WORD_LEVEL), _Strange()
-        self.spelled = Memo(encode_word)
-        self.known = Memo(lambda word: self.spelled[self.spelling.pre_tokenize_str(word)[0][0]])
+        self.encode_word = encode_word
+        self.known = Memo(lambda word: encode_word(self.spelling.pre_tokenize_str(word)[0][0]))
 
     def _encode_part(self, part: str):
         if any(map(self.strange.__getitem__, set(part))):
             pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
-            return chain.from_iterable(self.spelled[piece] for piece, _ in pieces)
+            return chain.from_iterable(self.encode_word(piece) for piece, _ in pieces)
         # The vocabulary lowers one letter at a time, so a sigma at a word's end is like any other.
         lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
         return chain.from_iterable(map(self.known.__getitem__, self.words(lower)))

@@ -90,6 +90,30 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_that_many_items_share_are_found_whatever_the_blocks(spark, monkeypatch):
+    """Reading tests put several questions on one passage; a document may copy only that."""
+    rnd = random.Random(17)
+    passage = words(rnd, 60)
+    items = [(k, f"{passage} {words(rnd, 12)}") for k in range(5)] + [(k, words(rnd, 30)) for k in range(5, 30)]
+    benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    rows = [(1, f"{words(rnd, 50)} {passage} {words(rnd, 50)}"), (1, words(rnd, 90)), (None, passage), (None, None), (2, words(rnd, 300))]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    found = sorted(map(tuple, decontamination.find_passages(docs, benchmark).collect()), key=str)
+    assert sorted((r[0] or 0, r[1]) for r in found) == [(d, k) for d in (0, 1) for k in range(5)]
+    assert sorted(map(tuple, decontamination.keep_clean(docs, benchmark).collect()), key=str) == sorted(
+        [(*rows[k], "x") for k in (1, 3, 4)], key=str)
+    split = decontamination.blocks
+    monkeypatch.setattr(decontamination, "blocks", lambda items: split(items, 400))
+    assert sorted(map(tuple, decontamination.find_passages(docs, benchmark).collect()), key=str) == found
+
+
+def test_counters_grow_with_the_distinct_sequences(spark):
+    rnd = random.Random(18)
+    few, many = ([(words(rnd, 3),) for _ in range(n)] for n in (10, 8000))
+    sizes = [url_filter.counters_for(spark.createDataFrame(a, "address string")) for a in (few, many)]
+    assert sizes[0] == 1 << url_filter.LEAST_BITS < sizes[1]
+
+
 def test_long_parts_and_paraphrases_of_benchmark_items_are_found(spark):
     rnd = random.Random(13)
     long, short = words(rnd, 500).split(), words(rnd, 40).split()

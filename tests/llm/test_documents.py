@@ -125,6 +125,13 @@ def test_checksums_and_context_add_spans():
     assert personal_data.masked("part 020 7946 0958") == "part 020 7946 0958"
 
 
+def test_very_long_numbers_and_lists_of_numbers():
+    """Made-up numbers: one with more digits than Python converts, and so many that pairs of them must not be compared."""
+    assert [s.kind for s in personal_data.find(f"{'0' * 5000}1.2.3.4")[0]] == ["ip"]
+    many = " ".join(["+49 30 1234567, call 020 7946 0958;"] * 20_000)
+    assert len(personal_data.find(many)[1]) == 40_000
+
+
 def test_personal_data_of_odd_rows(docs):
     rows = personal_data.report(docs).collect()
     assert len(rows) == len(texts())
