@@ -30,9 +30,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the kind of each piece of personal data in its place."""
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return personal_data.mask(docs).withColumn("n_chars", n_chars)
+    """Put the kind of each piece of personal data in its place, and keep the text's length right if it is given."""
+    masked = personal_data.mask(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
