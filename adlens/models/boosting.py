@@ -42,6 +42,7 @@ class Settings:
     depth: int | None = 3
     leaves: int | None = None
     least_rows: int = 1
+    penalty: float = 0.0  # on squared leaf values, in rows
     row_share: float = 1.0
     feature_share: float = 1.0
     seed: int = 42
@@ -106,13 +107,13 @@ def level_sums(level: Level, codes: np.ndarray, at: np.ndarray, errors: np.ndarr
     return sums
 
 
-def best_cuts(sums: np.ndarray, least_rows: int) -> tuple[np.ndarray, ...]:
+def best_cuts(sums: np.ndarray, settings: Settings) -> tuple[np.ndarray, ...]:
     """For each row of counts and error sums by bin: rows, errors, and the last bin on the left and gain of the best split."""
     (n, s), (left_n, left_s) = sums.sum(axis=2), sums.cumsum(axis=2)
     right_n, right_s = n[:, None] - left_n, s[:, None] - left_s
-    allowed = (left_n >= least_rows) & (right_n >= least_rows)
-    whole = s.astype(float) ** 2 / np.maximum(n, 1)
-    score = left_s.astype(float) ** 2 / np.maximum(left_n, 1) + right_s.astype(float) ** 2 / np.maximum(right_n, 1)
+    allowed = (left_n >= settings.least_rows) & (right_n >= settings.least_rows)
+    fall = lambda wrong, rows: wrong.astype(float) ** 2 / np.maximum(rows + settings.penalty, 1)
+    whole, score = fall(s, n), fall(left_s, left_n) + fall(right_s, right_n)
     gain = np.where(allowed, score - whole[:, None], -1.0)
     gain[gain <= 1e-9 * whole[:, None] + 1e-6] = -1.0  # nothing but rounding
     cut = gain.argmax(axis=1)
@@ -136,7 +137,7 @@ def _grow(settings: Settings, n_features: int) -> Generator[Level, tuple[np.ndar
             by, each = gain.argmax(axis=1), np.arange(len(gain))
             top = gain[each, by]
             for node, rows, wrong in zip(range(first, len(tree.child)), n[:, 0].tolist(), s[:, 0].tolist()):
-                tree.value[node] = round((settings.rate if number >= 0 else 1.0) * wrong / max(rows, 1))
+                tree.value[node] = round(settings.rate * wrong / max(rows + settings.penalty, 1) if number >= 0 else wrong / max(rows, 1))
             if number < 0 or depth == settings.depth:
                 break
             split = np.argsort(-top, kind="stable")[: (settings.leaves or len(top) + leaves) - leaves]
@@ -155,7 +156,7 @@ def _grow(settings: Settings, n_features: int) -> Generator[Level, tuple[np.ndar
 
 def _answer(level: Level, settings: Settings, sums: np.ndarray) -> tuple[np.ndarray, ...]:
     shape = sums.shape[1:3]
-    return tuple(a.reshape(shape) for a in best_cuts(sums.reshape(2, -1, BINS + 1), settings.least_rows))
+    return tuple(a.reshape(shape) for a in best_cuts(sums.reshape(2, -1, BINS + 1), settings))
 
 
 def grow_here(settings: Settings, codes: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> list[Tree]:
@@ -247,7 +248,7 @@ def _grow_together(binned: DataFrame, fits: list[Settings], n_features: int) ->
 
     def choose(cell: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         sums = np.array([sum(np.frombuffer(b, np.int64) for b in parts[c]) for c in ("rows", "wrong")])[:, None]
-        n, s, cut, gain = best_cuts(sums, fits[cell[0]].least_rows)
+        n, s, cut, gain = best_cuts(sums, fits[cell[0]])
         return pd.DataFrame([(*cell, n[0], s[0], cut[0], gain[0])])
 
     while levels:

@@ -10,7 +10,8 @@ Tree presets follow the usual defaults of the libraries the analysis offers:
 * ``random_forest``: 100 bagged, fully grown trees on all features;
 * ``extra_trees``: 100 unbagged, fully grown trees with random thresholds;
 * ``gradient_boosting``: 100 rounds of depth-3 trees, squared loss, rate 0.1;
-* ``xgboost``: 100 rounds, depth 6, rate 0.3, with 80% row and feature sampling;
+* ``xgboost``: 100 rounds, depth 6, rate 0.3, with 80% row and feature sampling
+  and a penalty on leaf values;
 * ``lightgbm``: boosting with up to 31 leaves of at least 20 rows at any
   depth, rate 0.1;
 * ``catboost``: depth-6 boosting, rate 0.1, on the measures plus the
@@ -55,7 +56,7 @@ DEFAULT_PARAMS: dict[str, dict[str, Any]] = {
     "extra_trees": {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1},
     "gradient_boosting": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0},
     "xgboost": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 0.8,
-                "colsample": 0.8},
+                "colsample": 0.8, "penalty": 1.0},
     "lightgbm": {"n_estimators": 100, "num_leaves": 31, "learning_rate": 0.1, "min_child_samples": 20},
     "catboost": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1},
     "adaboost": {"n_estimators": 50, "max_depth": 3, "learning_rate": 1.0},
@@ -67,7 +68,7 @@ def boosting_settings(name: str, params: dict[str, Any]) -> boosting.Settings:
     p = {**DEFAULT_PARAMS[name], **params}
     return boosting.Settings(
         rounds=p["n_estimators"], rate=p["learning_rate"], depth=p.get("max_depth"), leaves=p.get("num_leaves"),
-        least_rows=p.get("min_child_samples", 1), row_share=p.get("subsample", 1.0), feature_share=p.get("colsample", 1.0), seed=SEED)
+        least_rows=p.get("min_child_samples", 1), penalty=p.get("penalty", 0.0), row_share=p.get("subsample", 1.0), feature_share=p.get("colsample", 1.0), seed=SEED)
 
 
 @dataclass
