@@ -218,15 +218,11 @@ def tune_random(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def tune_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Thirty adaptive trials for each of two boosting models: parameters, rounds, cross-validated scores, and the choice."""
+def tune_ranges(spark: SparkSession, folder: str, model: str = "gradient_boosting") -> DataFrame:
+    """Thirty adaptive trials of a boosting model: parameters, rounds, cross-validated scores, and the choice."""
     rows = _prepared(spark, folder).where(~F.col("is_test"))
-    recs = []
-    for name in ("gradient_boosting", "xgboost"):
-        best, trials = tuning.search_ranges(name, rows, MODEL_FEATURES, TARGET)
-        for number, t in enumerate(trials, 1):
-            p = t["params"]
-            recs.append((name, number, t["wave"], p["max_depth"], p["learning_rate"], p["subsample"], p.get("colsample"), t["rounds"],
-                         t["stopped"], t["cv_mse_mean"], t["cv_r2_mean"], p == best and not t["stopped"]))
-    return spark.createDataFrame(recs, "model string, trial int, wave int, max_depth int, learning_rate double, subsample double, "
-                                       "colsample double, rounds int, stopped boolean, cv_mse_mean double, cv_r2_mean double, chosen boolean")
+    best, trials = tuning.search_ranges(model, rows, MODEL_FEATURES, TARGET)
+    recs = [(model, number, t["wave"], ", ".join(f"{k}={v:.4g}" for k, v in t["params"].items()), t["rounds"], t["stopped"],
+             t["cv_mse_mean"], t["cv_r2_mean"], t["params"] == best and not t["stopped"]) for number, t in enumerate(trials, 1)]
+    return spark.createDataFrame(recs, "model string, trial int, wave int, params string, rounds int, stopped boolean, "
+                                       "cv_mse_mean double, cv_r2_mean double, chosen boolean")
