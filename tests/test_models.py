@@ -113,6 +113,26 @@ def test_bayesian_ridge_is_a_fixed_point(spark):
     assert math.isclose(a, (len(y) - gamma + 2e-6) / (rss + 2e-6), rel_tol=1e-6)
 
 
+def test_bayesian_ridge_maximises_the_evidence(spark):
+    """Both precisions are at a maximum of the marginal likelihood with weak priors over their logarithms."""
+    folder = data_dir("sf0.001")
+    _, X, y = training_arrays(folder)
+    got = terms(modeling.fit_bayesian_ridge(spark, folder))
+    Xc, yc = X - X.mean(0), y - y.mean()
+    eig, V = np.linalg.eigh(Xc.T @ Xc)
+    along = V.T @ Xc.T @ yc
+
+    def evidence(a, lam):
+        misfit = a * (yc @ yc - np.sum(a * along**2 / (lam + a * eig)))
+        likelihood = 0.5 * (len(y) * math.log(a) + len(eig) * math.log(lam) - np.sum(np.log(lam + a * eig)) - misfit)
+        return likelihood + 1e-6 * (math.log(a) - a + math.log(lam) - lam)
+
+    top = evidence(got["alpha"], got["lambda"])
+    for up in (0.9, 1.1):
+        assert evidence(got["alpha"] * up, got["lambda"]) < top
+        assert evidence(got["alpha"], got["lambda"] * up) < top
+
+
 def test_score_rows_uses_least_squares_fit(spark):
     folder = data_dir("sf0.001")
     _, X, y = training_arrays(folder)
