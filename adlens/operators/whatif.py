@@ -20,7 +20,8 @@ from adlens.session import collect_small
 SCHEMA = "scenario_id bigint, scenario string, predicted_target double, change_pct double"
 
 
-def _condition(rows: DataFrame, text: str | None) -> Column | None:
+def parsed_condition(rows: DataFrame, text: str | None) -> Column | None:
+    """The condition on ``rows``, null counting as false, or None if it does not fit them."""
     if text is None:
         return None
     cond = F.expr(text)
@@ -35,7 +36,7 @@ def _scenario_total(rows: DataFrame, model: LinearPredictor, s) -> Column | None
     """The summed prediction under scenario ``s``, or None when it cannot be evaluated."""
     kind = s["kind"]
     if kind == "drop":
-        cond = _condition(rows, s["condition"])
+        cond = parsed_condition(rows, s["condition"])
         if cond is None:
             return None
         return F.coalesce(F.sum(F.when(~cond, model.expr())), F.lit(0.0))
@@ -48,12 +49,12 @@ def _scenario_total(rows: DataFrame, model: LinearPredictor, s) -> Column | None
         if feature in model.coefficients and feature in rows.columns:
             scaled = clean(feature) * F.lit(float(change))
             if kind == "scale_segment":
-                cond = _condition(rows, s["condition"])
+                cond = parsed_condition(rows, s["condition"])
                 if cond is None:
                     return None
                 scaled = F.when(cond, scaled).otherwise(clean(feature))
             values[feature] = scaled
-        elif kind == "scale_segment" and _condition(rows, s["condition"]) is None:
+        elif kind == "scale_segment" and parsed_condition(rows, s["condition"]) is None:
             return None
         return F.coalesce(F.sum(model.expr(values)), F.lit(0.0))
     return None

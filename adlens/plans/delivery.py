@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators.completeness import report_completeness as _report_completeness
 from adlens.operators.current import current_rows
 from adlens.operators.features import (
     campaign_daily_features as _campaign_daily_features,
@@ -160,3 +161,38 @@ SELECT campaign, day, cost, conversions,
 FROM d
 WINDOW w AS (PARTITION BY campaign ORDER BY day)
 """
+
+
+def report_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each month 0, 7 and 30 days after its end, against what is known now."""
+    return _report_completeness(read_ad_stats(spark, folder))
+
+
+REPORT_COMPLETENESS_SQL = CURRENT_CLEAN_CTE + """,
+reports AS (
+  SELECT month, wait_days, CAST(month + INTERVAL 1 MONTH + wait_days * INTERVAL 1 DAY AS TIMESTAMP) AS known_at
+  FROM (SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS month FROM ad_stats WHERE date IS NOT NULL),
+       (VALUES (0), (7), (30)) AS waits(wait_days)
+),
+known AS (
+  SELECT r.month, r.wait_days, a.cost, a.conversions
+  FROM reports r JOIN ad_stats a ON date_trunc('month', a.date) = r.month AND a.ingested_at < r.known_at
+  QUALIFY row_number() OVER (
+    PARTITION BY r.month, r.wait_days, a.date, a.platform, a.campaign, a.ad_group, a.device, a.placement
+    ORDER BY a.ingested_at DESC, a.stat_id DESC) = 1
+),
+then_known AS (
+  SELECT month, wait_days, count(*) AS rows, sum(cost) FILTER (NOT isnan(cost)) AS cost,
+         sum(conversions) FILTER (NOT isnan(conversions)) AS conversions
+  FROM known GROUP BY ALL
+),
+now_known AS (
+  SELECT date_trunc('month', date) AS month, count(*) AS final_rows, coalesce(sum(cost), 0) AS final_cost,
+         coalesce(sum(conversions), 0) AS final_conversions
+  FROM curc WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT month, wait_days, known_at, coalesce(rows, 0) AS rows, coalesce(cost, 0) AS cost,
+       coalesce(conversions, 0) AS conversions, final_rows, final_cost, final_conversions,
+       CASE WHEN final_cost <> 0 THEN coalesce(cost, 0) / final_cost * 100 END AS cost_pct
+FROM reports JOIN now_known USING (month) LEFT JOIN then_known USING (month, wait_days)
+"""

@@ -8,6 +8,7 @@ from adlens.operators import spend
 from adlens.operators.budget import budget_allocation as _budget_allocation
 from adlens.operators.budget import budget_pacing as _budget_pacing
 from adlens.operators.budget import budget_scenarios as _budget_scenarios
+from adlens.operators.media_mix import media_mix as _media_mix
 from adlens.plans.delivery import current_ad_stats
 from adlens.plans.reference_sql import CURRENT_CLEAN_CTE
 from adlens.sources.tables import read_table
@@ -161,3 +162,8 @@ r AS (
 )
 SELECT *, CASE WHEN planned = 0 THEN NULL ELSE spent / planned * 100 END AS pace_pct FROM r
 """
+
+
+def media_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many conversions each platform's spend brought, the days after it included."""
+    return _media_mix(current_ad_stats(spark, folder))

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.columns import MEASURES
+from adlens.functions.media import calendar_columns, media_metric_columns
 from adlens.operators.sequence import (
+    POSITION,
     adstock_columns,
     contiguous_folds,
     lag_columns,
     rolling_columns,
     windowed_over_sequence,
 )
-from adlens.plans.delivery import current_ad_stats
+from adlens.plans.delivery import ENGINEER_FEATURES_SQL, current_ad_stats
 from adlens.plans.reference_sql import CURRENT_CLEAN_CTE
 
 ORDER = ["date", "stat_id"]
@@ -92,6 +95,26 @@ def _adstock_sql() -> str:
 ADSTOCK_SQL = _adstock_sql()
 
 
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All features of every dated row: media ratios, time, lags, rolling statistics and carry-over.
+
+    The rows are put in order once for all features that look back.
+    """
+    builds = [lag_columns(["cost", "clicks", "conversions"], [1, 7, 14]), rolling_columns(["cost"], [7, 14, 30]),
+              rolling_columns(["conversions"], [7, 14, 30]), adstock_columns(["cost"], [0.5, 0.7, 0.9])]
+    rows = _sequence(spark, folder, MEASURES)
+    placed = windowed_over_sequence(rows, ORDER, 29, lambda w: {k: c for build in builds for k, c in build(w).items()})
+    features = media_metric_columns(rows) | calendar_columns("date")
+    looking_back = [c for c in placed.columns if c not in (*rows.columns, POSITION)]
+    return placed.select("stat_id", *[c.alias(name) for name, c in features.items()], *looking_back)
+
+
+FEATURE_TABLE_SQL = f"""
+SELECT * FROM ({ENGINEER_FEATURES_SQL}) JOIN ({LAG_FEATURES_SQL}) USING (stat_id)
+JOIN ({ROLLING_FEATURES_SQL}) USING (stat_id) JOIN ({ADSTOCK_SQL}) USING (stat_id)
+"""
+
+
 def kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Five contiguous, unshuffled cross-validation folds in delivery order."""
     rows = _sequence(spark, folder, [])

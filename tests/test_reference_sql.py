@@ -25,6 +25,8 @@ CASES = [
     ("lag_features", sequences.lag_features, sequences.LAG_FEATURES_SQL, ["stat_id"]),
     ("rolling_features", sequences.rolling_features, sequences.ROLLING_FEATURES_SQL, ["stat_id"]),
     ("adstock", sequences.adstock, sequences.ADSTOCK_SQL, ["stat_id"]),
+    ("feature_table", sequences.feature_table, sequences.FEATURE_TABLE_SQL, ["stat_id"]),
+    ("report_completeness", delivery.report_completeness, delivery.REPORT_COMPLETENESS_SQL, ["month", "wait_days"]),
     ("kfold_assign", sequences.kfold_assign, sequences.KFOLD_ASSIGN_SQL, ["stat_id"]),
 ]
 
