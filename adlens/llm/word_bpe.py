@@ -35,7 +35,14 @@ class WordBpe:
         self.at_special = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.words, self.strange = splitter(WORD_LEVEL), _Strange()
         self.encode_word = encode_word
-        self.known = Memo(lambda word: encode_word(self.spelling.pre_tokenize_str(word)[0][0]))
+        self.known = Memo(self._encode_unspaced)
+
+    def _encode_unspaced(self, text: str) -> tuple[int, ...]:
+        """The ids of a text without white space. No word goes across white space, so such texts are remembered whole."""
+        words = self.words(text)
+        if words == [text]:
+            return self.encode_word(self.spelling.pre_tokenize_str(text)[0][0])
+        return tuple(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def _encode_part(self, part: str):
         if any(map(self.strange.__getitem__, set(part))):
@@ -43,7 +50,7 @@ class WordBpe:
             return chain.from_iterable(self.encode_word(piece) for piece, _ in pieces)
         # The vocabulary lowers one letter at a time, so a sigma at a word's end is like any other.
         lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-        return chain.from_iterable(map(self.known.__getitem__, self.words(lower)))
+        return chain.from_iterable(map(self.known.__getitem__, lower.split()))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text without begin and end; special tokens written out in it count as such."""
