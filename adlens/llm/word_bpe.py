@@ -41,7 +41,9 @@ class WordBpe:
         """The ids of a text without white space. No word goes across white space, so such texts are remembered whole."""
         words = self.words(text)
         if words == [text]:
-            return self.encode_word(self.spelling.pre_tokenize_str(text)[0][0])
+            # Printable ASCII is spelt as it is.
+            plain = text.isascii() and text.isprintable()
+            return self.encode_word(text if plain else self.spelling.pre_tokenize_str(text)[0][0])
         return tuple(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def _encode_part(self, part: str):
