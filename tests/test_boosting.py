@@ -31,6 +31,20 @@ def test_fits_do_not_depend_on_where_they_grow(rows):
     assert max(leaves) == 9
 
 
+def test_a_level_costs_one_pass_over_blocks_of_rows(rows):
+    binned = boosting.bin_rows(rows.coalesce(2), FEATURES, "y")
+    assert binned.table.count() <= 2  # not a row for each of the 2,000
+    asked = []
+    fit = boosting._grow(Settings(rounds=2, depth=3), 1)
+    level = next(fit)
+    with pytest.raises(StopIteration):
+        while True:
+            asked.append(level.round)
+            shape = (len(level.tree.child) - level.first, 1)
+            level = fit.send(tuple(np.full(shape, v) for v in (8, 80, 4, 30, 1, 1.0)))
+    assert asked == [-1, 0, 0, 0, 1, 1, 1]  # the leaves' values come from the splits above them
+
+
 def test_first_split_is_the_best_one(spark):
     table = spark.createDataFrame([(k, float(k), 1.0, 10.0 * (k > 6)) for k in range(10)], "stat_id long, a double, b double, y double")
     model = boosting.bin_rows(table, FEATURES, "y").fit([Settings(rounds=1, rate=1.0, depth=1)])[0]
