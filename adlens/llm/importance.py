@@ -1,6 +1,6 @@
 """Choose documents that resemble a target, by importance resampling.
 
-Two bags of hashed words describe the target and the raw corpus. A document's weight is how much
+Two bags of hashed words and pairs of neighbouring words describe the target and the raw corpus. A document's weight is how much
 likelier the first makes it; adding Gumbel noise to the logarithm and taking the largest values
 draws documents without replacement in proportion to their weights.
 """
@@ -24,6 +24,7 @@ TARGET_ROWS = 20_000  # labelled documents that describe the target, at most
 HELD_ROWS = 20_000  # labelled documents that set the cut, at most
 SMOOTHING = 5.0  # imagined occurrences of each bucket in either bag, at the size of the target
 SEED = 42
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that a pair in the other order is another one
 
 COUNTS = pa.schema([("bucket", pa.int32()), ("n", pa.int64())])
 WEIGHTS = pa.schema([("doc_id", pa.int64()), ("log_weight", pa.float64())])
@@ -36,9 +37,10 @@ def _word_hashes() -> Memo:
 
 
 def features(text: str) -> np.ndarray:
-    """The buckets of a text's words."""
+    """The buckets of a text's words and of its pairs of neighbouring words."""
     words = np.fromiter(map(_word_hashes().__getitem__, text.split()), np.uint64)
-    return (words >> np.uint64(20)).astype(np.int64) % BUCKETS
+    pairs = words[:-1] * PAIR_FACTOR + words[1:]
+    return (np.concatenate([words, pairs]) >> np.uint64(20)).astype(np.int64) % BUCKETS
 
 
 def bag(docs: DataFrame) -> np.ndarray:

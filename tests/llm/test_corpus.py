@@ -187,6 +187,13 @@ def test_importance_draws_documents_like_the_target(spark):
     assert importance.resample(frame(spark, texts).limit(0), target, 0.5).count() == 0
 
 
+def test_importance_tells_the_order_of_words(spark):
+    texts = ["red fish swims here"] * 200 + ["fish red here swims"] * 200
+    target = spark.createDataFrame([(k,) for k in range(100)], "doc_id long")
+    weights = {r.doc_id: r.log_weight for r in importance.resample(frame(spark, texts), target, 0.5).collect()}
+    assert weights[150] > 1 > -1 > weights[250]
+
+
 def test_the_importance_cut_does_not_follow_the_share_of_labelled_documents(spark, tmp_path):
     rnd = random.Random(12)
     likes, others = [[words(rnd, 1) for _ in range(200)] for _ in range(2)]
