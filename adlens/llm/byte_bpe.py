@@ -36,10 +36,10 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.words = splitter(BYTE_LEVEL)
-        self.known = Memo(self._encode_piece, size=400_000)
+        self.known = Memo(self._encode_piece, size=150_000)
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.shorter = {rank: self._next_shorter(rank) for rank in self.tokens}
-        self.compatible = Memo(self._can_follow, size=1_000_000)
+        self.compatible = Memo(self._can_follow, size=100_000)
         # The automaton takes strings; Latin-1 gives each byte a character of its own.
         self.matches = ahocorasick.Automaton()
         for token, rank in ranks.items():

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+ROWS_AT_ONCE = 1_000  # whose results a task holds as Python objects
+
 
 def map_rows(table: DataFrame, start: Callable[[], Callable], schema: pa.Schema) -> DataFrame:
     """Call a function with the values of each row and return its tuples as rows of ``schema``.
@@ -19,7 +21,7 @@ def map_rows(table: DataFrame, start: Callable[[], Callable], schema: pa.Schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = start()
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             rows = [each(*row) for row in zip(*(c.to_pylist() for c in batch.columns))]
             if rows:
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]

@@ -38,20 +38,24 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
 
 
 class Memo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full.
+    """Remembers a function's results for short strings, and forgets those not asked for of late.
 
     Words repeat, so most look-ups cost one dictionary access. The size is bounded, because
-    the distinct words of a corpus are not.
+    the distinct words of a corpus are not: when ``size`` results are held, they are set aside,
+    and those set aside before are dropped. A result that is asked for again comes back.
     """
 
-    def __init__(self, compute: Callable, size: int = 500_000, longest: int = 40):
+    def __init__(self, compute: Callable, size: int = 250_000, longest: int = 40):
         super().__init__()
-        self.compute, self.size, self.longest = compute, size, longest
+        self.compute, self.size, self.longest, self.aside = compute, size, longest, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.aside.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= self.longest:
             if len(self) >= self.size:
+                self.aside = self.copy()
                 self.clear()
             self[key] = value
         return value

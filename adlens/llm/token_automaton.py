@@ -41,7 +41,7 @@ class TokenAutomaton:
         self.split_from, self.lacks, self.since = [START], [-1], [0]  # of each state
         for number, (left, right) in enumerate(merges, 1):
             self._add_merge(number, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        self.arcs = Memo(self._has_arc, size=1_000_000)
+        self.arcs = Memo(self._has_arc, size=500_000)
         made = {vocabulary[left + right] for left, right in merges}
         # What can be read from a place on: for each beginning of a token, the token that it is itself, if any.
         self.readable: dict[str, int] = {}

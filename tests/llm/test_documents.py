@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from adlens.llm import byte_bpe, personal_data, quality_rules, token_counts, token_files
-from adlens.llm.pretokens import BYTE_LEVEL
+from adlens.llm.pretokens import BYTE_LEVEL, Memo
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 LETTERS = "aab  \n'stréÖß日本語٣²½\x1c _-!🙂İΣ́AB" + "abcdefghijklmnopqrstuvwxyz"
@@ -165,3 +165,10 @@ def test_quality_rules_agree_on_junk(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(300))
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_remembered_results_that_are_asked_for_again_stay():
+    computed = []
+    known = Memo(lambda key: computed.append(key) or len(key), size=3)
+    assert [known[key] for key in ("a", "bb", "ccc", "d", "a", "bb")] == [1, 2, 3, 1, 1, 2]
+    assert computed == ["a", "bb", "ccc", "d"]
