@@ -35,11 +35,18 @@ CONTENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The lowest ``bits`` bits of each id, highest first, one after another."""
-    each = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    whole = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return whole[:, 4 - bits // 8 :].tobytes()
+    each = np.unpackbits(whole, axis=1)
     return np.packbits(each[:, 32 - bits :]).tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits % 8 == 0:
+        padded = np.zeros((count, 4), np.uint8)
+        padded[:, 4 - bits // 8 :] = np.frombuffer(data, np.uint8).reshape(count, -1)
+        return padded.view(">u4").ravel().astype("<u4")
     each = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
     whole = np.zeros((count, 32), np.uint8)
     whole[:, 32 - bits :] = each

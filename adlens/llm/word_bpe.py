@@ -12,6 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from adlens.llm.pretokens import WORD_LEVEL, Memo, splitter
 
+ASCII_STRANGE = re.compile("[\x1c-\x1f]")
+
 
 class _Strange(dict):
     """Whether Python's tables may class a character unlike the library's: odd numbers, controls and new letters."""
@@ -47,7 +49,8 @@ class WordBpe:
         return tuple(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def _encode_part(self, part: str):
-        if any(map(self.strange.__getitem__, set(part))):
+        plain = part.isascii() and not ASCII_STRANGE.search(part)
+        if not plain and any(map(self.strange.__getitem__, set(part))):
             pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
             return chain.from_iterable(self.encode_word(piece) for piece, _ in pieces)
         # The vocabulary lowers one letter at a time, so a sigma at a word's end is like any other.
