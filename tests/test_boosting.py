@@ -31,6 +31,26 @@ def test_fits_do_not_depend_on_where_they_grow(rows):
     assert max(leaves) == 9
 
 
+@pytest.mark.parametrize("share", [1.0])
+def test_only_the_smaller_of_two_siblings_is_added_up(share):
+    """The other one has what is left of the node above."""
+    random = np.random.default_rng(3)
+    codes, errors = random.integers(0, 40, (3, 5000)).astype(np.uint8), random.integers(-(2**30), 2**30, 5000)
+    tree = boosting.Tree([1, 0, 0, 0, 0], [30, 3, 0, 0, 0], [1, 3, 0, 0, 0], [0] * 5, [0.0] * 5)
+    learnt = None if share == 1 else random.random(5000) < share
+    features = np.array([0, 1])
+    for first, above in ((1, 0), (3, 1)):
+        at = np.where(codes[1] > 30, 2, 1) if first == 1 else tree.places(codes)
+        before = np.zeros(5000, int) if first == 1 else np.where(codes[1] > 30, 2, 1)
+        whole = boosting.Tree(*[a[:first] for a in (tree.feature, tree.last_bin, tree.child, tree.value, tree.gain)])
+        grown = boosting.Tree(*[a[: first + 2] for a in (tree.feature, tree.last_bin, tree.child, tree.value, tree.gain)])
+        sums = boosting.level_sums(boosting.Level(whole, above, 0, features), codes, before, errors, learnt)
+        level = boosting.Level(grown, first, 0, features)
+        each = boosting.level_sums(level, codes, at, errors, learnt)
+        unread = np.where(at == first + each[0, :, 0].sum(axis=1).argmax(), 2**40, errors)  # of the larger one
+        assert (boosting.level_sums(level, codes, at, unread, learnt, sums) == each).all()
+
+
 def test_a_level_costs_one_pass_over_blocks_of_rows(rows):
     binned = boosting.bin_rows(rows.coalesce(2), FEATURES, "y")
     assert binned.table.count() <= 2  # not a row for each of the 2,000
