@@ -31,7 +31,7 @@ def test_fits_do_not_depend_on_where_they_grow(rows):
     assert max(leaves) == 9
 
 
-@pytest.mark.parametrize("share", [1.0])
+@pytest.mark.parametrize("share", [1.0, 0.6])
 def test_only_the_smaller_of_two_siblings_is_added_up(share):
     """The other one has what is left of the node above."""
     random = np.random.default_rng(3)
