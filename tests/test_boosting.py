@@ -31,6 +31,17 @@ def test_fits_do_not_depend_on_where_they_grow(rows):
     assert max(leaves) == 9
 
 
+def test_passes_carry_only_columns_that_a_fit_needs(rows, monkeypatch):
+    """A fit of all rows reads neither their keys nor their folds nor their labels again."""
+    binned = boosting.bin_rows(rows, FEATURES, "y", "fold")
+    whole = binned.fit([Settings(rounds=2, depth=2)])[0].trees
+    seen = []
+    plain = boosting.F.lit
+    monkeypatch.setattr(boosting.F, "lit", lambda value: seen.append(value) or plain(value))
+    assert binned.fit([Settings(rounds=2, depth=2)], rows_per_task=10)[0].trees == whole
+    assert seen.count(b"") == 3
+
+
 @pytest.mark.parametrize("share", [1.0, 0.6])
 def test_only_the_smaller_of_two_siblings_is_added_up(share):
     """The other one has what is left of the node above."""
