@@ -124,7 +124,7 @@ class TokenFile:
 def _word_bpe(tokenizer_json: str) -> WordBpe:
     """Kept by each Python worker for its next tasks. The library merges each distinct word once."""
     model = Tokenizer.from_str(tokenizer_json).model
-    return WordBpe(tokenizer_json, lambda word: tuple(t.id for t in model.tokenize(word)))
+    return WordBpe(tokenizer_json, lambda word: [t.id for t in model.tokenize(word)])
 
 
 def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> list[tuple[str, int]]:
@@ -146,7 +146,7 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str)
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         first = next(rows, None)
         if first is not None:
-            encoded = ((d, np.array([*coder.encode(text), end_id], "<u4")) for d, text in chain([first], rows))
+            encoded = ((d, np.append(coder.ids(text), np.uint32(end_id))) for d, text in chain([first], rows))
             path = f"{folder}/part-{part:06d}.tokens"
             n = write_file(path, encoded, bits)
             yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_tokens": n}], schema=FILES)

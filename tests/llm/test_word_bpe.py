@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from adlens.llm import token_automaton
+from adlens.llm import token_automaton, token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -71,6 +71,15 @@ def test_every_kind_of_character_is_split_as_in_the_library(coder, library):
         assert coder.encode(text) == expected.ids, text
 
 
+def test_ids_of_known_words_are_kept_packed(library):
+    """A text then costs a step per word, not one per id."""
+    coder = token_files._word_bpe(library.to_str())
+    text = "Unbelievably <|endoftext|> unbelievably éclair, 2024"
+    assert coder.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(coder.known["unbelievably"]) == 4 * len(library.encode("unbelievably", add_special_tokens=False).ids)
+    assert coder.ids("").tolist() == []
+
+
 def test_round_trip_of_odd_rows(spark, library):
     texts = [None, "", " \n", "Same", "Same", "x <|endoftext|> Y<|startoftext|>z", "éΣ " * 3000, "a" * 20_000]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)] + [(None, "no id", 1)], "doc_id long, text string, n_tokens long")
