@@ -14,7 +14,8 @@ if a phrase occurs in a third of all documents.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from adlens.llm.components import connected_components
 from adlens.llm.documents import id_and_text, whole_groups
-from adlens.llm.pretokens import Memo
 from adlens.session import scratch_path, stored
 
 SHINGLE = 5
@@ -47,12 +47,8 @@ WINDOWS = pa.schema(
 EXTENDED = pa.schema([(c, pa.int64()) for c in ("doc_id", "kept_in", "first_word", "last_word", "kept_first", "kept_last")])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-@functools.cache
-def _word_hashes() -> Memo:
-    """Kept by each Python worker for its next tasks."""
-    return Memo(xxhash.xxh64_intdigest)
+NONE = np.iinfo(np.uint64).max
+GAP = [""] * (APART - SHINGLE + 1)  # words put after each text
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -60,44 +56,53 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(31))) * MIX
 
 
-def word_hashes(text: str) -> np.ndarray:
-    return np.fromiter(map(_word_hashes().__getitem__, text.lower().split()), np.uint64)
+def word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def shingles_of(text: str) -> np.ndarray:
-    """The hash of the five words from each word on; empty for shorter texts. Case does not matter."""
-    words = word_hashes(text)
-    if len(words) < SHINGLE:
-        return words[:0]
-    n = len(words) - SHINGLE + 1
+def shingles_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of the five words from each word of all texts on; where each text starts, and how many shingles it has.
+
+    Case does not matter. ``NONE`` stands where a text has no five words left, and parts two texts by at least ``APART`` places.
+    """
+    split = [[*text.lower().split(), *GAP] for text in texts]
+    sizes = np.array([*map(len, split)])
+    n, firsts, counts = int(sizes.sum()), np.cumsum(sizes) - sizes, np.maximum(sizes - len(GAP) - SHINGLE + 1, 0)
+    words = np.zeros(n + SHINGLE - 1, np.uint64)
+    words[:n] = word_hashes([*chain.from_iterable(split)])
     hashed = words[:n]
     for k in range(1, SHINGLE):
         hashed = hashed * MIX + words[k : k + n]
-    return _mixed(hashed)
+    hashed = _mixed(hashed)
+    hashed[np.arange(n) >= np.repeat(firsts + counts, sizes)] = NONE
+    return hashed, firsts, counts
 
 
 def cut(shingles: np.ndarray) -> np.ndarray:
-    """Where paragraphs start, as indexes of words; the first starts at 0."""
+    """Whether a paragraph starts at each place, not counting the starts of texts."""
     n = len(shingles)
-    padded = np.full(n + 2 * APART, np.iinfo(np.uint64).max, np.uint64)
+    padded = np.full(n + 2 * APART, NONE)
     padded[APART : APART + n] = shingles
-    nearby = np.lib.stride_tricks.sliding_window_view(padded, APART).min(axis=1)
-    least = (shingles < nearby[:n]) & (shingles <= nearby[APART + 1 :])
-    starts = np.flatnonzero(least)
-    return starts if len(starts) and starts[0] == 0 else np.concatenate([[0], starts])
-
-
-def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles, and of each paragraph with at least one: its first and past-last shingle, and a hash of its content."""
-    shingles = shingles_of(text)
-    if not len(shingles):
-        return shingles, shingles, shingles, shingles
-    starts = cut(shingles)
-    ends = np.concatenate([starts[1:] - (SHINGLE - 1), [len(shingles)]])  # shingles that lie wholly inside
+    nearby = functools.reduce(np.minimum, (padded[k : k + n + APART + 1] for k in range(APART)))
+    return (shingles < nearby[:n]) & (shingles <= nearby[APART + 1 :])
+
+
+def paragraphs(*texts: str) -> tuple[np.ndarray, ...]:
+    """Shingles, and of each paragraph with at least one: its first and past-last shingle, a hash of its content, its text, and where that starts.
+
+    Texts are cut together, since most are so short that each call would cost more than its work.
+    """
+    shingles, firsts, counts = shingles_of(texts)
+    begins = cut(shingles)
+    begins[firsts[counts > 0]] = True
+    starts = np.flatnonzero(begins)
+    text = np.searchsorted(firsts, starts, "right") - 1
+    following = np.append(starts[1:], len(shingles)) - (SHINGLE - 1)
+    ends = np.minimum(following, (firsts + counts)[text])  # shingles that lie wholly inside
     full = ends > starts
-    starts, ends = starts[full], ends[full]
+    starts, ends, text = starts[full], ends[full], text[full]
     total = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(shingles * (np.uint64(2) * shingles + np.uint64(1))))])
-    return shingles, starts, ends, _mixed(total[ends] - total[starts] + (ends - starts).astype(np.uint64))
+    return shingles, starts, ends, _mixed(total[ends] - total[starts] + (ends - starts).astype(np.uint64)), text, firsts[text]
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
@@ -110,7 +115,8 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     def count(batches):
         counts = np.zeros(BUCKETS, np.int64)
         for batch in _slices(batches):
-            shingles = np.concatenate([*map(shingles_of, batch.column(1).to_pylist())])
+            shingles = shingles_of(batch.column(1).to_pylist())[0]
+            shingles = shingles[shingles != NONE]
             counts += np.bincount((shingles % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(counts)], schema=COUNTS)
 
@@ -123,22 +129,19 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
 
 def bands(texts: list[str], counts: np.ndarray, similar: float) -> pa.Table:
     """A row per band of each distinct paragraph: the band, the paragraph, and its shingles in 32 bits each."""
-    cuts = [c for c in map(paragraphs, texts) if len(c[0])]
-    if not cuts:
+    all_shingles, starts, ends, content, *_ = paragraphs(*texts)
+    if not len(content):
         return BANDS.empty_table()
-    content = np.concatenate([c[3] for c in cuts])
-    sizes = np.concatenate([c[2] - c[1] for c in cuts])
-    before = np.cumsum([0, *(len(c[0]) for c in cuts[:-1])])
-    starts = np.concatenate([c[1] + b for c, b in zip(cuts, before)])
+    sizes = ends - starts
     # Copies within the texts at hand are sent once.
     content, first = np.unique(content, return_index=True)
     sizes, starts = sizes[first], starts[first]
     owner = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
-    shingles = np.concatenate([c[0] for c in cuts])[place]
+    shingles = all_shingles[place]
     # Rare ones first, by order of magnitude; among those about as common the hash decides.
     common = np.log2(counts[(shingles % np.uint64(BUCKETS)).astype(np.int64)] + 1).astype(int)
-    order = np.lexsort((shingles, common, owner))
+    order = np.lexsort((shingles, owner * 64 + common))
     shingles, owner = shingles[order], owner[order]
     new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])])
     shingles, owner = shingles[new], owner[new]
@@ -202,11 +205,9 @@ def locate(docs: DataFrame) -> DataFrame:
 
     def place(batches):
         for batch in _slices(batches):
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                _, starts, ends, content = paragraphs(text)
-                if len(content):
-                    columns = [content.view(np.int64), np.full(len(content), doc_id), starts, ends + SHINGLE - 2]
-                    yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, PARAGRAPHS)], schema=PARAGRAPHS)
+            _, starts, ends, content, text, first = paragraphs(*batch.column(1).to_pylist())
+            columns = [content.view(np.int64), batch.column(0).to_numpy()[text], starts - first, ends - first + SHINGLE - 2]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, PARAGRAPHS)], schema=PARAGRAPHS)
 
     return id_and_text(docs).where("doc_id is not null").mapInArrow(place, "content long, doc_id long, first_word int, last_word int")
 
@@ -242,7 +243,7 @@ def _windows(docs: DataFrame, spans: DataFrame) -> DataFrame:
         for batch in _slices(batches):
             rows = []
             for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-                words = word_hashes(text).astype(np.uint32)
+                words = word_hashes(text.lower().split()).astype(np.uint32)
                 for span in wanted:
                     first, last = span["first_word"], span["last_word"]
                     before, after = words[max(0, first - AROUND) : first][::-1], words[last + 1 : last + 1 + AROUND]

@@ -177,6 +177,15 @@ def test_paragraphs_with_a_changed_word_are_similar(spark):
     assert len(passages.paragraphs(words(rnd, 200))[3]) > 8
 
 
+def test_texts_are_cut_together_as_each_by_itself():
+    rnd = random.Random(8)
+    texts = [words(rnd, n) for n in (200, 4, 0, 5, 60, 9, 0)]
+    _, starts, ends, content, text, first = passages.paragraphs(*texts)
+    together = list(zip(text.tolist(), (starts - first).tolist(), (ends - first).tolist(), content.tolist()))
+    alone = [(k, *row) for k, t in enumerate(texts) for row in zip(*(c.tolist() for c in passages.paragraphs(t)[1:4]))]
+    assert together == alone and {0, 3, 4, 5} == set(text.tolist())
+
+
 def test_importance_draws_documents_like_the_target(spark):
     rnd = random.Random(9)
     likes, others = [[words(rnd, 1) for _ in range(200)] for _ in range(2)]
